@@ -8,80 +8,82 @@ only then drops the runs' staging and records the last applied run.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.operators.upsert import newest_per_key
-from quoteflow.schema import HISTORY_COLUMNS
-from quoteflow.sinks.tables import Warehouse, run_partition
+from quoteflow.schema import BAR_FIELDS, HISTORY_COLUMNS
+from quoteflow.sinks.tables import Warehouse
+
+
+@dataclass(frozen=True)
+class Source:
+    """Classified bars of one source and the columns naming a bar's delivery unit and position."""
+
+    bars: DataFrame
+    name: str
+    unit: str
+    position: str
+    chunk: str | None = None
 
 
-def reject_rows(classified: DataFrame, source: str, unit: str, position: str) -> DataFrame:
+def reject_rows(src: Source) -> DataFrame:
     """Rejected bars in the quarantine layout, fields as raw text."""
-    return classified.where(F.col("reason").isNotNull()).select(
-        F.lit(source).alias("source"),
-        F.col(unit).cast("bigint").alias("unit_id"),
-        F.col(position).cast("int").alias("position"),
+    chunk = F.col(src.chunk) if src.chunk else F.lit(None)
+    return src.bars.where(F.col("reason").isNotNull()).select(
+        F.lit(src.name).alias("source"),
+        F.col(src.unit).cast("bigint").alias("unit_id"),
+        chunk.cast("int").alias("chunk"),
+        F.col(src.position).cast("int").alias("position"),
         "symbol",
-        *[F.col(f"raw_{f}").alias(f) for f in ("datetime", "open", "high", "low", "close", "volume")],
+        *[F.col(f"raw_{f}").alias(f) for f in BAR_FIELDS],
         "reason",
         "run_at",
     )
 
 
-def typed_rows(classified: DataFrame, source: str | None = None) -> DataFrame:
-    """Rows that convert, in history column order (plus their source when given)."""
-    cols = [*HISTORY_COLUMNS] + ([F.lit(source).alias("source")] if source else [])
-    return classified.where(F.col("reason").isNull()).select(*cols)
+def typed_rows(classified: DataFrame) -> DataFrame:
+    """Rows that convert, in history column order."""
+    return classified.where(F.col("reason").isNull()).select(*HISTORY_COLUMNS)
 
 
-def open_warehouse(spark: SparkSession, root: str, namespace: str, seed: DataFrame | None) -> Warehouse:
+def open_warehouse(wh: Warehouse, seed: DataFrame | None) -> Warehouse:
     """Create the warehouse tables if absent and fill an empty history from ``seed``."""
-    wh = Warehouse(spark, root, namespace)
     wh.ensure_tables()
     if seed is not None:
         wh.import_history(seed.select(*HISTORY_COLUMNS))
     return wh
 
 
-def load(
-    wh: Warehouse,
-    sources: list[tuple[DataFrame, str, str, str]],
-    job: str,
-) -> None:
-    """Apply every run of the classified sources to history; newest run wins per key.
+def load(wh: Warehouse, sources: list[Source], job: str, newer_only: bool = False) -> None:
+    """Apply every run of the classified sources to history; per key the newest run wins.
 
-    ``sources`` lists (classified bars, source name, unit column, position column). Runs are
-    staged separately and applied together: per key the row of the greatest run_at wins, which
-    equals applying the runs one by one in run_at order.
+    Runs are staged in partitions of their own and applied together: per key the row of the
+    greatest run_at wins, which equals applying the runs one by one in run_at order. With
+    ``newer_only`` a stored row newer than the staged one is kept (streaming, out-of-order runs).
     """
-    persisted = [(c.persist(StorageLevel.MEMORY_AND_DISK), s, u, p) for c, s, u, p in sources]
+    kept = [Source(s.bars.persist(StorageLevel.MEMORY_AND_DISK), s.name, s.unit, s.position, s.chunk)
+            for s in sources]
     try:
         rejects = None
         typed = None
-        for c, s, u, p in persisted:
-            r = reject_rows(c, s, u, p)
-            t = typed_rows(c, s)
+        for s in kept:
+            r, t = reject_rows(s), typed_rows(s.bars)
             rejects = r if rejects is None else rejects.unionByName(r)
             typed = t if typed is None else typed.unionByName(t)
         wh.write_rejects(rejects)
-        wh.stage(typed.drop("source"))
+        wh.stage(typed)
         runs = typed.select(F.col("extracted_at").alias("run_at")).distinct()
         staged = wh.read_staging(runs)
         parts = [r[0] for r in staged.select("run_part").distinct().collect()]
-        if len(persisted) > 1:
-            # Runs of different sources never share a run_at in practice; if they do, the
-            # source named last in ``sources`` wins deterministically.
-            rank = {s: i for i, (_, s, _, _) in enumerate(persisted)}
-            tagged = typed.withColumn("__src", F.udf_rank(rank) if False else F.lit(0))
-            del tagged
-        batch = newest_per_key(staged)
-        wh.publish(batch)
+        wh.publish(newest_per_key(staged), newer_only=newer_only)
         wh.drop_staging(parts)
-        last = staged.agg(F.max("extracted_at")).collect()[0][0]
+        last = runs.agg(F.max("run_at")).collect()[0][0]
         if last is not None:
             wh.record_progress(job, last)
     finally:
-        for c, *_ in persisted:
-            c.unpersist()
+        for s in kept:
+            s.bars.unpersist()

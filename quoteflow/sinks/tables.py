@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.schema import HISTORY_COLUMNS, KEY_MONTH
+from quoteflow.session import shared_dir
 
 HISTORY_DDL = (
     "quote_key STRING, trade_date DATE, symbol VARCHAR(50), company VARCHAR(300), "
@@ -35,10 +36,19 @@ HISTORY_DDL = (
     "low DECIMAL(10,2), close DECIMAL(10,2), volume INT, extracted_at TIMESTAMP_NTZ"
 )
 REJECTS_DDL = (
-    "source STRING, unit_id BIGINT, position INT, symbol STRING, datetime STRING, open STRING, "
-    "high STRING, low STRING, close STRING, volume STRING, reason STRING"
+    "source STRING, unit_id BIGINT, chunk INT, position INT, symbol STRING, datetime STRING, "
+    "open STRING, high STRING, low STRING, close STRING, volume STRING, reason STRING, "
+    "run_at TIMESTAMP_NTZ"
+)
+OUTBOX_DDL = (
+    "run_id TIMESTAMP_NTZ, symbol STRING, sender STRING, recipient STRING, subject STRING, "
+    "body STRING"
+)
+PAYLOAD_REJECTS_DDL = "payload_id BIGINT, run_at TIMESTAMP_NTZ, symbol STRING, reason STRING"
+BREACHES_DDL = (
+    "run_at TIMESTAMP_NTZ, symbol STRING, status STRING, close DOUBLE, min_price DOUBLE, "
+    "max_price DOUBLE"
 )
-OUTBOX_DDL = "symbol STRING, sender STRING, recipient STRING, subject STRING, body STRING"
 
 
 def key_month(quote_key: F.Column) -> F.Column:
@@ -61,6 +71,12 @@ def _fs_delete(spark: SparkSession, path: str) -> None:
 class Warehouse:
     """The tables of one deployment, rooted at ``root`` and named ``namespace`` in the catalog."""
 
+    @classmethod
+    def fresh(cls, spark: SparkSession, name: str) -> "Warehouse":
+        """A new, empty warehouse of its own under the session's shared folder."""
+        token = uuid.uuid4().hex[:12]
+        return cls(spark, f"{shared_dir(spark)}/quoteflow/{name}/{token}", f"qf_{name}_{token}")
+
     def __init__(self, spark: SparkSession, root: str, namespace: str):
         if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", namespace):
             raise ValueError(f"bad namespace {namespace!r}")
@@ -85,6 +101,14 @@ class Warehouse:
     def outbox(self) -> str:
         return f"{self.ns}.alert_outbox"
 
+    @property
+    def payload_rejects(self) -> str:
+        return f"{self.ns}.payload_rejects"
+
+    @property
+    def breaches(self) -> str:
+        return f"{self.ns}.band_breaches"
+
     @property
     def progress(self) -> str:
         return f"{self.ns}.load_progress"
@@ -102,12 +126,21 @@ class Warehouse:
             f"USING parquet PARTITIONED BY (run_part) LOCATION '{self.root}/staging'"
         )
         s.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.rejects} ({REJECTS_DDL}, run_at TIMESTAMP_NTZ) "
-            f"USING parquet PARTITIONED BY (run_at) LOCATION '{self.root}/rejects'"
+            f"CREATE TABLE IF NOT EXISTS {self.rejects} ({REJECTS_DDL}, run_part STRING) "
+            f"USING parquet PARTITIONED BY (run_part) LOCATION '{self.root}/rejects'"
+        )
+        s.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.outbox} ({OUTBOX_DDL}, run_part STRING) "
+            f"USING parquet PARTITIONED BY (run_part) LOCATION '{self.root}/outbox'"
         )
         s.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.outbox} ({OUTBOX_DDL}, run_id TIMESTAMP_NTZ) "
-            f"USING parquet PARTITIONED BY (run_id) LOCATION '{self.root}/outbox'"
+            f"CREATE TABLE IF NOT EXISTS {self.payload_rejects} ({PAYLOAD_REJECTS_DDL}, "
+            f"run_part STRING) USING parquet PARTITIONED BY (run_part) "
+            f"LOCATION '{self.root}/payload_rejects'"
+        )
+        s.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.breaches} ({BREACHES_DDL}, run_part STRING) "
+            f"USING parquet PARTITIONED BY (run_part) LOCATION '{self.root}/breaches'"
         )
         s.sql(
             f"CREATE TABLE IF NOT EXISTS {self.progress} (job STRING, last_run TIMESTAMP_NTZ, "
@@ -128,13 +161,15 @@ class Warehouse:
 
     def read_rejects(self) -> DataFrame:
         self.spark.catalog.refreshTable(self.rejects)
-        return self.spark.table(self.rejects)
+        return self.spark.table(self.rejects).drop("run_part")
 
     def read_outbox(self) -> DataFrame:
         self.spark.catalog.refreshTable(self.outbox)
-        return self.spark.table(self.outbox).select(
-            "run_id", "symbol", "sender", "recipient", "subject", "body"
-        )
+        return self.spark.table(self.outbox).drop("run_part")
+
+    def read_breaches(self) -> DataFrame:
+        self.spark.catalog.refreshTable(self.breaches)
+        return self.spark.table(self.breaches).drop("run_part")
 
     # writes
     def _overwrite_partitions(self, df: DataFrame, table: str) -> None:
@@ -161,20 +196,30 @@ class Warehouse:
             _fs_delete(self.spark, f"{self.root}/staging/run_part={part}")
         self.spark.catalog.refreshTable(self.staging)
 
-    def publish(self, batch: DataFrame) -> None:
+    def publish(self, batch: DataFrame, newer_only: bool = False) -> None:
         """Upsert ``batch`` (typed rows, at most one per quote_key) into history.
 
         Only the months of the batch's keys are read and rewritten; a staged key replaces the
-        stored row whole, new keys are added, and all other rows stay as they were.
+        stored row whole, new keys are added, and all other rows stay as they were. With
+        ``newer_only`` a stored row whose ``extracted_at`` is greater than the staged row's is
+        kept, so a late older run never overwrites a newer one.
         """
         b = batch.select(*HISTORY_COLUMNS).withColumn(KEY_MONTH, key_month(F.col("quote_key")))
         months = [r[0] for r in b.select(KEY_MONTH).distinct().collect()]
         if not months:
             return
-        merge_dir = f"{self.root}/_merge/{uuid.uuid4().hex}"
         current = self.read_history_partitions(months)
-        kept = current.join(b.select("quote_key"), "quote_key", "left_anti")
-        merged = kept.unionByName(b)
+        if newer_only:
+            rows = current.withColumn("__staged", F.lit(0)).unionByName(
+                b.withColumn("__staged", F.lit(1))
+            )
+            cols = [*HISTORY_COLUMNS, KEY_MONTH]
+            best = F.max_by(F.struct(*cols), F.struct("extracted_at", "__staged"))
+            merged = rows.groupBy("quote_key").agg(best.alias("__row")).select("__row.*")
+        else:
+            kept = current.join(b.select("quote_key"), "quote_key", "left_anti")
+            merged = kept.unionByName(b)
+        merge_dir = f"{self.root}/_merge/{uuid.uuid4().hex}"
         merged.repartition(KEY_MONTH).write.partitionBy(KEY_MONTH).parquet(merge_dir)
         self._overwrite_partitions(self.spark.read.parquet(merge_dir), self.history)
         _fs_delete(self.spark, merge_dir)
@@ -185,11 +230,37 @@ class Warehouse:
 
     def write_rejects(self, rejects: DataFrame) -> None:
         """Quarantine rejected bars, one partition per run; a run written again is replaced."""
-        self._overwrite_partitions(rejects, self.rejects)
+        self._overwrite_partitions(
+            rejects.withColumn("run_part", run_partition(F.col("run_at"))), self.rejects
+        )
+
+    def write_payload_rejects(self, rejects: DataFrame) -> None:
+        """Quarantine unusable responses and entries, one partition per run."""
+        self._overwrite_partitions(
+            rejects.withColumn("run_part", run_partition(F.col("run_at"))), self.payload_rejects
+        )
+
+    def read_payload_rejects(self) -> DataFrame:
+        self.spark.catalog.refreshTable(self.payload_rejects)
+        return self.spark.table(self.payload_rejects).drop("run_part")
 
     def write_outbox(self, messages: DataFrame) -> None:
         """Write addressed messages, one partition per run; only the written runs are replaced."""
-        self._overwrite_partitions(messages, self.outbox)
+        self._overwrite_partitions(
+            messages.withColumn("run_part", run_partition(F.col("run_id"))), self.outbox
+        )
+
+    def write_breaches(self, rows: DataFrame) -> None:
+        """Write band breaches, one partition per run; only the written runs are replaced."""
+        self._overwrite_partitions(
+            rows.withColumn("run_part", run_partition(F.col("run_at"))), self.breaches
+        )
+
+    def clear_runs(self, table: str, run_parts: Iterable[str]) -> None:
+        """Empty the given run partitions of a run-partitioned table this warehouse owns."""
+        for part in run_parts:
+            _fs_delete(self.spark, f"{self.root}/{table}/run_part={part}")
+        self.spark.catalog.refreshTable(f"{self.ns}.{table}")
 
     def record_progress(self, job: str, last_run) -> None:
         """Record the last run a job applied, so a restart continues after it."""
