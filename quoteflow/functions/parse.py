@@ -32,7 +32,7 @@ PRICE_LIMIT = 100000000
 def parse_date(text: Column) -> Column:
     """The date of ``yyyy-MM-dd`` text naming a real calendar day, else null."""
     return F.when(
-        F.regexp_like(text, F.lit(DATE_PATTERN)), F.try_to_date(text, F.lit("yyyy-MM-dd"))
+        F.regexp_like(text, F.lit(DATE_PATTERN)), F.try_to_date(text, "yyyy-MM-dd")
     )
 
 
