@@ -196,19 +196,28 @@ class Warehouse:
             _fs_delete(self.spark, f"{self.root}/staging/run_part={part}")
         self.spark.catalog.refreshTable(self.staging)
 
-    def publish(self, batch: DataFrame, newer_only: bool = False) -> None:
+    def publish(
+        self, batch: DataFrame, newer_only: bool = False, retire: DataFrame | None = None
+    ) -> None:
         """Upsert ``batch`` (typed rows, at most one per quote_key) into history.
 
         Only the months of the batch's keys are read and rewritten; a staged key replaces the
         stored row whole, new keys are added, and all other rows stay as they were. With
         ``newer_only`` a stored row whose ``extracted_at`` is greater than the staged row's is
-        kept, so a late older run never overwrites a newer one.
+        kept, so a late older run never overwrites a newer one. ``retire`` lists stored rows
+        (quote_key, extracted_at) to remove first; the batch may carry their replacements.
         """
         b = batch.select(*HISTORY_COLUMNS).withColumn(KEY_MONTH, key_month(F.col("quote_key")))
-        months = [r[0] for r in b.select(KEY_MONTH).distinct().collect()]
+        touched = b.select(KEY_MONTH)
+        if retire is not None:
+            touched = touched.unionByName(retire.select(key_month(F.col("quote_key")).alias(KEY_MONTH)))
+        months = [r[0] for r in touched.distinct().collect()]
         if not months:
             return
         current = self.read_history_partitions(months)
+        if retire is not None:
+            gone = retire.select("quote_key", "extracted_at")
+            current = current.join(gone, ["quote_key", "extracted_at"], "left_anti")
         if newer_only:
             rows = current.withColumn("__staged", F.lit(0)).unionByName(
                 b.withColumn("__staged", F.lit(1))
@@ -221,7 +230,13 @@ class Warehouse:
             merged = kept.unionByName(b)
         merge_dir = f"{self.root}/_merge/{uuid.uuid4().hex}"
         merged.repartition(KEY_MONTH).write.partitionBy(KEY_MONTH).parquet(merge_dir)
-        self._overwrite_partitions(self.spark.read.parquet(merge_dir), self.history)
+        published = self.spark.read.parquet(merge_dir)
+        self._overwrite_partitions(published, self.history)
+        emptied = [m for m in months if m not in {r[0] for r in published.select(KEY_MONTH).distinct().collect()}]
+        for m in emptied:
+            _fs_delete(self.spark, f"{self.root}/history/{KEY_MONTH}={m}")
+        if emptied:
+            self.spark.catalog.refreshTable(self.history)
         _fs_delete(self.spark, merge_dir)
 
     def read_history_partitions(self, months: list[str]) -> DataFrame:
