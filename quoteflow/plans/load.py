@@ -58,12 +58,20 @@ def open_warehouse(wh: Warehouse, seed: DataFrame | None) -> Warehouse:
     return wh
 
 
-def load(wh: Warehouse, sources: list[Source], job: str, newer_only: bool = False) -> None:
+def load(
+    wh: Warehouse,
+    sources: list[Source],
+    job: str,
+    newer_only: bool = False,
+    batch_id: int | None = None,
+) -> None:
     """Apply every run of the classified sources to history; per key the newest run wins.
 
     Runs are staged in partitions of their own and applied together: per key the row of the
     greatest run_at wins, which equals applying the runs one by one in run_at order. With
     ``newer_only`` a stored row newer than the staged one is kept (streaming, out-of-order runs).
+    With ``batch_id`` (a stream micro-batch) rejects are kept per micro-batch, since a run's
+    responses may span several.
     """
     kept = [Source(s.bars.persist(StorageLevel.MEMORY_AND_DISK), s.name, s.unit, s.position, s.chunk)
             for s in sources]
@@ -74,7 +82,10 @@ def load(wh: Warehouse, sources: list[Source], job: str, newer_only: bool = Fals
             r, t = reject_rows(s), typed_rows(s.bars)
             rejects = r if rejects is None else rejects.unionByName(r)
             typed = t if typed is None else typed.unionByName(t)
-        wh.write_rejects(rejects)
+        if batch_id is None:
+            wh.write_rejects(rejects)
+        else:
+            wh.write_batch_rejects(rejects, batch_id)
         wh.stage(typed)
         runs = typed.select(F.col("extracted_at").alias("run_at")).distinct()
         staged = wh.read_staging(runs)

@@ -2,26 +2,42 @@
 
 Jobs write history, staging, quarantine and outbox tables under the shared folder that the
 session names in ``spark.checkpoint.dir``, so every executor sees them and lineage can be cut by
-a written table. The setting is read from the session; callers set it when it is absent.
+a written table. The setting is read from the session. Only a local session (``local[...]``
+master, one machine) that names no folder gets a fresh folder of its own; a cluster session must
+name one.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
+def _configured(spark: SparkSession) -> str | None:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         try:
             path = spark.sparkContext.getCheckpointDir()
         except Exception:
             path = None
+    return path or None
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir`` (set for local sessions if absent)."""
+    path = _configured(spark)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+        path = tempfile.mkdtemp(prefix="quoteflow-")
+        spark.conf.set("spark.checkpoint.dir", path)
+    try:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(path)
+    except Exception:
+        pass
     return path.rstrip("/")
 
 

@@ -44,6 +44,10 @@ OUTBOX_DDL = (
     "run_id TIMESTAMP_NTZ, symbol STRING, sender STRING, recipient STRING, subject STRING, "
     "body STRING"
 )
+ALERTS_DDL = (
+    "run_at TIMESTAMP_NTZ, symbol STRING, status STRING, subject STRING, body STRING, "
+    "close DOUBLE, min_price DOUBLE, max_price DOUBLE"
+)
 PAYLOAD_REJECTS_DDL = "payload_id BIGINT, run_at TIMESTAMP_NTZ, symbol STRING, reason STRING"
 BREACHES_DDL = (
     "run_at TIMESTAMP_NTZ, symbol STRING, status STRING, close DOUBLE, min_price DOUBLE, "
@@ -109,6 +113,10 @@ class Warehouse:
     def breaches(self) -> str:
         return f"{self.ns}.band_breaches"
 
+    @property
+    def alerts(self) -> str:
+        return f"{self.ns}.band_alerts"
+
     @property
     def progress(self) -> str:
         return f"{self.ns}.load_progress"
@@ -142,6 +150,10 @@ class Warehouse:
             f"CREATE TABLE IF NOT EXISTS {self.breaches} ({BREACHES_DDL}, run_part STRING) "
             f"USING parquet PARTITIONED BY (run_part) LOCATION '{self.root}/breaches'"
         )
+        s.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.alerts} ({ALERTS_DDL}, run_part STRING) "
+            f"USING parquet PARTITIONED BY (run_part) LOCATION '{self.root}/alerts'"
+        )
         s.sql(
             f"CREATE TABLE IF NOT EXISTS {self.progress} (job STRING, last_run TIMESTAMP_NTZ, "
             f"runs BIGINT) USING parquet LOCATION '{self.root}/progress'"
@@ -173,10 +185,22 @@ class Warehouse:
 
     # writes
     def _overwrite_partitions(self, df: DataFrame, table: str) -> None:
+        """Replace just the partitions present in ``df``; all other partitions stay.
+
+        ``insertInto`` takes the overwrite mode from the session, not from writer options, so
+        dynamic mode is set for the length of the insert.
+        """
         cols = [f.name for f in self.spark.table(table).schema.fields]
-        df.select(*cols).write.option("partitionOverwriteMode", "dynamic").insertInto(
-            table, overwrite=True
-        )
+        key = "spark.sql.sources.partitionOverwriteMode"
+        prior = self.spark.conf.get(key, None)
+        self.spark.conf.set(key, "dynamic")
+        try:
+            df.select(*cols).write.insertInto(table, overwrite=True)
+        finally:
+            if prior is None:
+                self.spark.conf.unset(key)
+            else:
+                self.spark.conf.set(key, prior)
         self.spark.catalog.refreshTable(table)
 
     def import_history(self, rows: DataFrame) -> None:
@@ -249,6 +273,16 @@ class Warehouse:
             rejects.withColumn("run_part", run_partition(F.col("run_at"))), self.rejects
         )
 
+    def write_batch_rejects(self, rejects: DataFrame, batch_id: int) -> None:
+        """Quarantine the rejects of one stream micro-batch; a replayed batch replaces its own."""
+        rejects.write.mode("overwrite").parquet(f"{self.root}/stream_rejects/batch={batch_id}")
+
+    def read_batch_rejects(self) -> DataFrame:
+        """Rejects of every stream micro-batch written so far."""
+        return self.spark.read.schema(f"{REJECTS_DDL}, batch BIGINT").parquet(
+            f"{self.root}/stream_rejects"
+        )
+
     def write_payload_rejects(self, rejects: DataFrame) -> None:
         """Quarantine unusable responses and entries, one partition per run."""
         self._overwrite_partitions(
@@ -265,17 +299,37 @@ class Warehouse:
             messages.withColumn("run_part", run_partition(F.col("run_id"))), self.outbox
         )
 
+    def write_alerts(self, rows: DataFrame) -> None:
+        """Write alert rows, one partition per run; only the written runs are replaced."""
+        self._overwrite_partitions(
+            rows.withColumn("run_part", run_partition(F.col("run_at"))), self.alerts
+        )
+
+    def read_alerts(self) -> DataFrame:
+        self.spark.catalog.refreshTable(self.alerts)
+        return self.spark.table(self.alerts).drop("run_part")
+
     def write_breaches(self, rows: DataFrame) -> None:
         """Write band breaches, one partition per run; only the written runs are replaced."""
         self._overwrite_partitions(
             rows.withColumn("run_part", run_partition(F.col("run_at"))), self.breaches
         )
 
-    def clear_runs(self, table: str, run_parts: Iterable[str]) -> None:
+    # folder of each run-partitioned table under the root
+    RUN_TABLES = {
+        "staging": "quote_staging",
+        "rejects": "bar_rejects",
+        "outbox": "alert_outbox",
+        "payload_rejects": "payload_rejects",
+        "breaches": "band_breaches",
+        "alerts": "band_alerts",
+    }
+
+    def clear_runs(self, folder: str, run_parts: Iterable[str]) -> None:
         """Empty the given run partitions of a run-partitioned table this warehouse owns."""
         for part in run_parts:
-            _fs_delete(self.spark, f"{self.root}/{table}/run_part={part}")
-        self.spark.catalog.refreshTable(f"{self.ns}.{table}")
+            _fs_delete(self.spark, f"{self.root}/{folder}/run_part={part}")
+        self.spark.catalog.refreshTable(f"{self.ns}.{self.RUN_TABLES[folder]}")
 
     def record_progress(self, job: str, last_run) -> None:
         """Record the last run a job applied, so a restart continues after it."""
