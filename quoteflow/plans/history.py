@@ -159,3 +159,64 @@ def breach_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
     days = inp.history.where(F.col("trade_date").isNotNull()).select("trade_date").distinct().count()
     return BD.breach_counts(inp.history, inp.bands, days)
+
+
+# Reference SQL (DuckDB dialect, input tables as views under their names) stating what each
+# history report returns; the tests compare the jobs above with it.
+
+LATEST_CLOSE_PER_SYMBOL_SQL = """
+SELECT symbol, trade_date, close, volume, extracted_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol
+                               ORDER BY trade_date DESC, extracted_at DESC NULLS LAST,
+                                        quote_key) AS r
+  FROM quote_history WHERE symbol IS NOT NULL AND trade_date IS NOT NULL)
+WHERE r = 1
+"""
+
+HISTORY_GAPS_SQL = """
+WITH days AS (SELECT DISTINCT trade_date FROM quote_history WHERE trade_date IS NOT NULL),
+     spans AS (SELECT symbol, min(trade_date) AS lo, max(trade_date) AS hi FROM quote_history
+               WHERE symbol IS NOT NULL AND trade_date IS NOT NULL GROUP BY symbol)
+SELECT s.symbol, d.trade_date
+FROM spans s JOIN days d ON d.trade_date > s.lo AND d.trade_date < s.hi
+WHERE NOT EXISTS (SELECT 1 FROM quote_history h
+                  WHERE h.symbol = s.symbol AND h.trade_date = d.trade_date)
+"""
+
+LAST_N_BARS_SQL = """
+SELECT symbol, trade_date, close, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT symbol, trade_date, close,
+         row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC, quote_key) AS rank
+  FROM quote_history WHERE symbol IS NOT NULL AND trade_date IS NOT NULL)
+WHERE rank <= 260
+"""
+
+BAND_STATUS_HISTORY_SQL = """
+WITH days AS (SELECT DISTINCT trade_date FROM quote_history WHERE trade_date IS NOT NULL)
+SELECT d.trade_date, b.symbol, h.close, b.min_price, b.max_price,
+       CASE WHEN h.close IS NULL THEN 'no_quote'
+            WHEN b.min_price IS NOT NULL AND h.close < b.min_price THEN 'below'
+            WHEN b.max_price IS NOT NULL AND h.close > b.max_price THEN 'above'
+            ELSE 'ok' END AS status
+FROM price_bands b CROSS JOIN days d
+LEFT JOIN quote_history h ON h.symbol = b.symbol AND h.trade_date = d.trade_date
+"""
+
+BREACH_COUNTS_SQL = """
+WITH days AS (SELECT DISTINCT trade_date FROM quote_history WHERE trade_date IS NOT NULL),
+judged AS (
+  SELECT d.trade_date, b.symbol,
+         CASE WHEN h.close IS NULL THEN 'no_quote'
+              WHEN b.min_price IS NOT NULL AND h.close < b.min_price THEN 'below'
+              WHEN b.max_price IS NOT NULL AND h.close > b.max_price THEN 'above'
+              ELSE 'ok' END AS status
+  FROM price_bands b CROSS JOIN days d
+  LEFT JOIN quote_history h ON h.symbol = b.symbol AND h.trade_date = d.trade_date)
+SELECT symbol,
+       CAST(count(*) FILTER (WHERE status = 'below') AS BIGINT) AS below_days,
+       CAST(count(*) FILTER (WHERE status = 'above') AS BIGINT) AS above_days,
+       CAST(count(*) FILTER (WHERE status = 'ok') AS BIGINT) AS ok_days,
+       CAST(count(*) FILTER (WHERE status = 'no_quote') AS BIGINT) AS no_quote_days,
+       min(trade_date) FILTER (WHERE status IN ('below', 'above')) AS first_breach
+FROM judged GROUP BY symbol
+"""

@@ -118,3 +118,92 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     payloads = inp.payloads.select(F.col("payload_id").alias("unit_id"), "run_at", "landed_at")
     files = inp.feed.select(F.col("file_id").alias("unit_id"), "run_at", "landed_at")
     return Q.late_units(payloads, "payload").unionByName(Q.late_units(files, "feed"))
+
+
+# Reference SQL (DuckDB dialect, input tables as views under their names) stating what each
+# report returns; the tests compare the jobs above with it.
+
+READ_COMPANIES_SQL = r"""
+SELECT symbol,
+       CASE WHEN regexp_full_match(coalesce(name, ''), '\s*') THEN NULL ELSE name END AS company,
+       CASE WHEN regexp_full_match(coalesce(sector, ''), '\s*') THEN NULL ELSE sector END AS sector,
+       CASE WHEN regexp_full_match(coalesce(industry, ''), '\s*') THEN NULL ELSE industry END AS industry
+FROM company_master
+"""
+
+WATCHED_COMPANIES_SQL = r"""
+SELECT symbol,
+       CASE WHEN regexp_full_match(coalesce(name, ''), '\s*') THEN NULL ELSE name END AS company,
+       CASE WHEN regexp_full_match(coalesce(sector, ''), '\s*') THEN NULL ELSE sector END AS sector,
+       CASE WHEN regexp_full_match(coalesce(industry, ''), '\s*') THEN NULL ELSE industry END AS industry
+FROM company_master
+WHERE symbol IN (SELECT symbol FROM watchlist)
+"""
+
+UNKNOWN_WATCHLIST_SYMBOLS_SQL = """
+SELECT DISTINCT symbol FROM watchlist
+WHERE symbol NOT IN (SELECT symbol FROM company_master)
+"""
+
+DUPLICATE_COMPANY_SYMBOLS_SQL = """
+SELECT m.symbol,
+       CAST(count(*) AS INTEGER) AS rows,
+       CAST(count(DISTINCT (m.name, m.sector, m.industry)) AS INTEGER) AS variants,
+       bool_or(w.symbol IS NOT NULL) AS watched
+FROM company_master m
+LEFT JOIN (SELECT DISTINCT symbol FROM watchlist) w ON w.symbol = m.symbol
+GROUP BY m.symbol
+HAVING count(*) >= 2
+"""
+
+READ_RULES_SQL = """
+SELECT w.symbol, b.min_price, b.max_price,
+       b.symbol IS NOT NULL AS has_band,
+       coalesce(b.min_price > b.max_price, false) AS inverted
+FROM (SELECT DISTINCT symbol FROM watchlist) w
+LEFT JOIN price_bands b ON b.symbol = w.symbol
+"""
+
+FEED_FILE_AUDIT_SQL = """
+SELECT file_id,
+       min(run_at) AS run_at,
+       min(landed_at) AS landed_at,
+       CAST(count(*) FILTER (WHERE line_no = (SELECT min(line_no) FROM bar_feed f2
+                                              WHERE f2.file_id = f.file_id)) AS INTEGER) AS copies,
+       CAST(count(DISTINCT line_no) AS INTEGER) AS lines,
+       CAST(count(DISTINCT symbol) AS INTEGER) AS symbols,
+       CAST(max(line_no) AS INTEGER) AS max_line
+FROM bar_feed f
+GROUP BY file_id
+"""
+
+SYMBOL_VARIANTS_SQL = r"""
+WITH lines AS (SELECT DISTINCT file_id, line_no, symbol FROM bar_feed),
+     variants AS (
+       SELECT symbol, count(*) AS lines FROM lines
+       WHERE symbol NOT IN (SELECT symbol FROM company_master)
+       GROUP BY symbol)
+SELECT v.symbol, min(m.symbol) AS listed_symbol, CAST(v.lines AS BIGINT) AS lines
+FROM variants v
+JOIN company_master m
+  ON upper(regexp_replace(v.symbol, '^\s+|\s+$', '', 'g')) = m.symbol
+GROUP BY v.symbol, v.lines
+"""
+
+LATE_ARRIVALS_SQL = """
+WITH units AS (
+  SELECT 'payload' AS source, payload_id AS unit_id, run_at, landed_at
+  FROM (SELECT DISTINCT payload_id, run_at, landed_at FROM quote_payloads)
+  UNION ALL
+  SELECT 'feed', file_id, run_at, landed_at
+  FROM (SELECT DISTINCT file_id, run_at, landed_at FROM bar_feed)
+),
+judged AS (
+  SELECT u.*,
+         (SELECT max(o.run_at) FROM units o
+          WHERE o.source = u.source AND o.landed_at < u.landed_at) AS newer_run_at
+  FROM units u
+)
+SELECT source, CAST(unit_id AS BIGINT) AS unit_id, run_at, landed_at, newer_run_at
+FROM judged WHERE newer_run_at > run_at
+"""
