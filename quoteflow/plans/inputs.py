@@ -9,6 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from quoteflow.sources.tables import read_table
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when its scan yields fewer partitions.
+
+    A table stored as one unsplittable file scans in one task, which would parse every response
+    or line serially; a large table stored as many files is left as scanned, with no shuffle.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
 class Inputs:
     """Lazy handles on the stored input tables under ``tables_dir``."""
 
@@ -21,11 +31,11 @@ class Inputs:
 
     @cached_property
     def payloads(self) -> DataFrame:
-        return self._t("quote_payloads")
+        return spread(self._t("quote_payloads"))
 
     @cached_property
     def feed(self) -> DataFrame:
-        return self._t("bar_feed")
+        return spread(self._t("bar_feed"))
 
     @cached_property
     def master(self) -> DataFrame:
@@ -41,4 +51,4 @@ class Inputs:
 
     @cached_property
     def history(self) -> DataFrame:
-        return self._t("quote_history")
+        return spread(self._t("quote_history"))
