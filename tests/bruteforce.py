@@ -165,3 +165,56 @@ def load(history: list[dict], extracted: list[dict]) -> dict[str, dict]:
         if t is not None:
             state[t["quote_key"]] = t
     return state
+
+
+def as_double(text):
+    """The close read unrounded; None for null, NaN or text that is not a number."""
+    if text is None:
+        return None
+    try:
+        v = float(text)
+    except ValueError:
+        return None
+    return None if v != v else v
+
+
+def band_status(extracted: list[dict], bands: list[dict]) -> list[dict]:
+    """Every run paired with every band: the close on the run's latest real date and its status."""
+    runs: dict = {}
+    for r in extracted:
+        runs.setdefault(r["run_at"], []).append(r)
+    out = []
+    for run_at, rows in runs.items():
+        dates = [d for d in (real_date(r["datetime"]) for r in rows) if d is not None]
+        latest = max(dates) if dates else None
+        closes = {}
+        for r in rows:
+            if latest is not None and real_date(r["datetime"]) == latest:
+                closes[r["symbol"]] = as_double(r["close"])
+        for b in bands:
+            close = closes.get(b["symbol"])
+            lo, hi = b["min_price"], b["max_price"]
+            if close is None:
+                status = "no_quote"
+            elif lo is not None and close < lo:
+                status = "below"
+            elif hi is not None and close > hi:
+                status = "above"
+            else:
+                status = "ok"
+            out.append(dict(run_at=run_at, symbol=b["symbol"], latest_date=latest, close=close,
+                            min_price=lo, max_price=hi, status=status))
+    return out
+
+
+def distinct_bars(bars: list[dict]) -> list[dict]:
+    """Per run, one row per distinct (symbol, six fields) with its first position and copies."""
+    groups: dict = {}
+    for b in bars:
+        k = (b["run_at"], b["symbol"], *[b[f] for f in FIELDS])
+        groups.setdefault(k, []).append(b)
+    out = []
+    for k, rows in groups.items():
+        first = min(rows, key=lambda b: b["order"])
+        out.append(dict(first, copies=len(rows)))
+    return out
