@@ -2,10 +2,10 @@
 
 A run is one ``run_at``. Within a run, bars equal in symbol and all six text fields (null equal to
 null) count once, keeping the first in arrival order; then per symbol and date text only the first
-of the remaining bars survives. Both rules group inside the same (run, symbol, date) groups, so the
-bars are shuffled once on those three columns and every later aggregate and window reuses that
-partitioning. A (run, symbol, date) group holds at most the copies of one bar per delivered unit,
-so no group grows with the data, however hot a symbol is.
+of the remaining bars survives. Every step is an aggregate with a map-side partial phase, so
+redelivered copies collapse before they are shuffled, and the survivor of each (run, symbol, date)
+is found by an aggregate joined back on that key rather than a window, so a key holding a large
+share of the rows is split by the adaptive skew join instead of landing in one task.
 """
 
 from __future__ import annotations
@@ -36,18 +36,21 @@ def resolve_bars(
     in ``copy_key`` (with run, symbol and date) are redelivered copies and count once. Returns one
     row per run and distinct (symbol, fields) combination with the ``order`` columns of its first
     arrival, ``copies`` (bars sharing the combination), ``key_rank`` (1 for the bar that survives
-    for its symbol and date) and ``dropped`` (other distinct bars of that key).
+    for its symbol and date, 2 for the others) and ``dropped`` (other distinct bars of that key).
     """
-    parted = raw.repartition(*RUN_KEY)
-    once = parted.dropDuplicates([*RUN_KEY, *copy_key])
+    once = raw.dropDuplicates([*RUN_KEY, *copy_key])
     combos = once.groupBy("run_at", "symbol", *BAR_FIELDS).agg(
         F.min(F.struct(*order)).alias("__first"),
         F.count(F.lit(1)).cast("int").alias("copies"),
     )
-    key = Window.partitionBy(*RUN_KEY)
-    ranked = combos.withColumn(
-        "key_rank", F.row_number().over(key.orderBy("__first"))
-    ).withColumn("dropped", (F.count(F.lit(1)).over(key) - 1).cast("int"))
+    per_key = combos.groupBy(*RUN_KEY).agg(
+        F.min("__first").alias("__key_first"),
+        (F.count(F.lit(1)) - 1).cast("int").alias("dropped"),
+    ).select(*[F.col(c).alias(f"__k_{c}") for c in RUN_KEY], "__key_first", "dropped")
+    same_key = [combos[c].eqNullSafe(per_key[f"__k_{c}"]) for c in RUN_KEY]
+    ranked = combos.join(per_key, same_key).withColumn(
+        "key_rank", F.when(F.col("__first") == F.col("__key_first"), 1).otherwise(2)
+    )
     return ranked.select(
         "run_at",
         "symbol",

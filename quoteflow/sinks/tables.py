@@ -55,6 +55,10 @@ BREACHES_DDL = (
 )
 
 
+# Rows per written history file; a month larger than this is written by several tasks.
+ROWS_PER_FILE = 2_000_000
+
+
 def key_month(quote_key: F.Column) -> F.Column:
     """The ``yyyy-MM`` month of the date ending a key, or ``other``."""
     m = F.regexp_extract(quote_key, r"([0-9]{4}-[0-9]{2})-[0-9]{2}$", 1)
@@ -239,6 +243,7 @@ class Warehouse:
         if not months:
             return
         current = self.read_history_partitions(months)
+        buckets = self._write_buckets(b, current)
         if retire is not None:
             gone = retire.select("quote_key", "extracted_at")
             current = current.join(gone, ["quote_key", "extracted_at"], "left_anti")
@@ -253,7 +258,9 @@ class Warehouse:
             kept = current.join(b.select("quote_key"), "quote_key", "left_anti")
             merged = kept.unionByName(b)
         merge_dir = f"{self.root}/_merge/{uuid.uuid4().hex}"
-        merged.repartition(KEY_MONTH).write.partitionBy(KEY_MONTH).parquet(merge_dir)
+        pieces = F.coalesce(F.try_element_at(buckets, F.col(KEY_MONTH)), F.lit(1))
+        salt = F.pmod(F.xxhash64("quote_key"), pieces)
+        merged.repartition(KEY_MONTH, salt).write.partitionBy(KEY_MONTH).parquet(merge_dir)
         published = self.spark.read.parquet(merge_dir)
         self._overwrite_partitions(published, self.history)
         emptied = [m for m in months if m not in {r[0] for r in published.select(KEY_MONTH).distinct().collect()}]
@@ -263,6 +270,26 @@ class Warehouse:
             self.spark.catalog.refreshTable(self.history)
         _fs_delete(self.spark, merge_dir)
 
+    def _write_buckets(self, batch: DataFrame, current: DataFrame) -> F.Column:
+        """A literal map from each touched month to the number of tasks that write it.
+
+        A month's rows after the merge are at most its stored rows plus its staged rows. Stored
+        rows are counted from Parquet metadata alone, and both counts have one row per touched
+        month, so the map stays small however many rows a month holds. Each month is split into
+        about ``ROWS_PER_FILE``-row pieces by a hash of the key, so a month holding a large share
+        of history is written by many tasks, and a small month by one.
+        """
+        sizes: dict[str, int] = {}
+        for df in (current, batch):
+            for month, n in df.groupBy(KEY_MONTH).count().collect():
+                sizes[month] = sizes.get(month, 0) + n
+        if not sizes:
+            return F.create_map(F.lit("other"), F.lit(1))
+        pairs = []
+        for month, n in sizes.items():
+            pairs += [F.lit(month), F.lit(max(1, -(-n // ROWS_PER_FILE)))]
+        return F.create_map(*pairs)
+
     def read_history_partitions(self, months: list[str]) -> DataFrame:
         self.spark.catalog.refreshTable(self.history)
         return self.spark.table(self.history).where(F.col(KEY_MONTH).isin(months))
