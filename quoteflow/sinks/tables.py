@@ -217,7 +217,7 @@ class Warehouse:
     def stage(self, typed: DataFrame) -> None:
         """Write typed rows to staging, one partition per run; a run staged again is replaced."""
         staged = typed.withColumn("run_part", run_partition(F.col("extracted_at")))
-        self._overwrite_partitions(staged, self.staging)
+        self._overwrite_partitions(self._split_runs(staged, F.xxhash64("quote_key")), self.staging)
 
     def drop_staging(self, run_parts: Iterable[str]) -> None:
         for part in run_parts:
@@ -290,15 +290,31 @@ class Warehouse:
             pairs += [F.lit(month), F.lit(max(1, -(-n // ROWS_PER_FILE)))]
         return F.create_map(*pairs)
 
+    def _split_runs(self, rows: DataFrame, salt: F.Column) -> DataFrame:
+        """Group each run's rows into about ``ROWS_PER_FILE``-row write tasks.
+
+        Without this every writing task leaves one small file per run it happens to hold. The
+        row count per run is one small aggregate (a row per run); a run holding a large share of
+        the rows is spread over many tasks by ``salt``, and a small run is written as one file.
+        """
+        sizes = rows.groupBy("run_part").count().collect()
+        if not sizes:
+            return rows
+        pairs = []
+        for part, n in sizes:
+            pairs += [F.lit(part), F.lit(max(1, -(-n // ROWS_PER_FILE)))]
+        pieces = F.coalesce(F.try_element_at(F.create_map(*pairs), F.col("run_part")), F.lit(1))
+        return rows.repartition("run_part", F.pmod(salt, pieces))
+
     def read_history_partitions(self, months: list[str]) -> DataFrame:
         self.spark.catalog.refreshTable(self.history)
         return self.spark.table(self.history).where(F.col(KEY_MONTH).isin(months))
 
     def write_rejects(self, rejects: DataFrame) -> None:
         """Quarantine rejected bars, one partition per run; a run written again is replaced."""
-        self._overwrite_partitions(
-            rejects.withColumn("run_part", run_partition(F.col("run_at"))), self.rejects
-        )
+        rows = rejects.withColumn("run_part", run_partition(F.col("run_at")))
+        salt = F.xxhash64("source", "unit_id", "chunk", "position", "symbol")
+        self._overwrite_partitions(self._split_runs(rows, salt), self.rejects)
 
     def write_batch_rejects(self, rejects: DataFrame, batch_id: int) -> None:
         """Quarantine the rejects of one stream micro-batch; a replayed batch replaces its own."""
