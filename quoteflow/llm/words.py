@@ -7,6 +7,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 8 << 20
 
@@ -55,3 +58,20 @@ def split_words(texts: pa.Array, table: bytes | None = LOWER) -> tuple[np.ndarra
         starts = np.concatenate(([0], np.cumsum(full)))[starts]
         codes = codes[full]
     return starts, codes, words.view(pa.large_binary())
+
+
+def with_row(documents: DataFrame, whole: bool) -> DataFrame:
+    """``doc_id`` and ``text``, and if ``whole`` a struct ``row`` that carries all columns past an operator."""
+    return documents.select("doc_id", "text", *([F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row")] if whole else []))
+
+
+def result_type(documents: DataFrame, fields: str) -> StructType:
+    """``fields`` as a schema, with the ``row`` that :func:`with_row` added, if any."""
+    found = StructType.fromDDL(fields)
+    return found.add(documents.schema["row"]) if "row" in documents.columns else found
+
+
+def result_batch(source: pa.RecordBatch, columns: dict[str, pa.Array]) -> pa.RecordBatch:
+    """``columns``, and the ``row`` of the source batch if it has one."""
+    row = {"row": source.column("row")} if "row" in source.schema.names else {}
+    return pa.RecordBatch.from_pydict(columns | row)
