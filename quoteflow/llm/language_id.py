@@ -11,14 +11,18 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quoteflow.llm.words import result_batch, result_type, with_row
+
 UNDETERMINED = "und"
 #: Many short snippets: a passage that documents of several languages quote then weighs little.
 SAMPLE_TEXTS = 1000
 SAMPLE_CHARS = 100
 LEVEL = 5
+#: Two languages that fit this closely leave a text undecided.
+MIN_MARGIN = 0.002
 #: ASCII bytes other than letters become spaces, letters lower case.
 LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in bytes(range(256)).lower())
 
@@ -28,27 +32,25 @@ def letters(text: str) -> bytes:
 
 
 def learn_samples(labelled: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS) -> dict[str, bytes]:
-    """Sample text for each value of ``lang``: the starts of ``texts`` texts, chosen by a hash of ``doc_id``.
+    """Sample text for each value of ``lang``: the starts of about ``texts`` texts, chosen by a hash of ``doc_id``.
 
-    The sample is bounded by ``texts * chars`` characters a language. Rows without text or language are
-    not used.
+    That bounds what the driver gathers, however many documents there are. Rows without text or language are not used.
     """
-    chosen = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    rows = (
-        labelled.filter("lang IS NOT NULL AND length(text) > 0")
-        .select("lang", "doc_id", F.substring("text", 1, chars).alias("text"))
-        .withColumn("place", F.row_number().over(chosen))
-        .filter(F.col("place") <= texts)
-        .collect()
-    )
+    usable = labelled.filter("lang IS NOT NULL AND length(text) > 0")
+    counts = {row["lang"]: row["count"] for row in usable.groupBy("lang").count().collect()}
+    if not counts:
+        return {}
+    rates = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, texts / n))))
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    rows = usable.filter(drawn < rates[F.col("lang")]).select("lang", "doc_id", F.substring("text", 1, chars).alias("text")).collect()
     samples: dict[str, list[str]] = {}
-    for row in sorted(rows, key=lambda row: (row["lang"], -row["place"])):
+    for row in sorted(rows):
         samples.setdefault(row["lang"], []).append(row["text"])
     return {lang: letters(" ".join(found)) for lang, found in samples.items()}
 
 
-def identify(documents: DataFrame, samples: dict[str, bytes]) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` (0 to 1) of every row of ``documents``.
+def identify(documents: DataFrame, samples: dict[str, bytes], whole: bool = False) -> DataFrame:
+    """``doc_id``, ``lang_pred`` and ``score`` (0 to 1) of every row of ``documents``; if ``whole``, ``row`` with all of it.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if there are no samples.
     With a single language the score is 1. Ties go to the first language by name, with score 0.
@@ -76,7 +78,12 @@ def identify(documents: DataFrame, samples: dict[str, bytes]) -> DataFrame:
                 (best, lang), *others = sorted((len(packer.compress(data)), name) for packer, name in zip(packers, names))
                 langs.append(lang)
                 scores.append(1 - best / others[0][0] if others else 1.0)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
+            yield result_batch(batch, {"doc_id": batch.column("doc_id"), "lang_pred": pa.array(langs, pa.string()), "score": pa.array(scores, pa.float64())})
+
+    rows = with_row(documents, whole)
+    return rows.mapInArrow(predict, result_type(rows, "doc_id long, lang_pred string, score double"))
+
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double")
+def confident(documents: DataFrame, samples: dict[str, bytes], margin: float = MIN_MARGIN) -> DataFrame:
+    """The rows of ``documents`` whose language is told by at least ``margin``, with their columns as they were."""
+    return identify(documents, samples, whole=True).filter(F.col("score") >= margin).select("row.*")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow import session
-from quoteflow.llm import language_id, quality_rules, simhash, source_mixing, token_records, url_rules
+from quoteflow.llm import decontamination, language_id, quality_classifier, quality_rules, simhash, source_mixing, token_records, url_rules
 
 #: Sites and sections taken or left out, by host and start of the path.
 URL_RULES = (
@@ -43,9 +43,14 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as token records and read them back: place, length and checksum of each."""
-    path = session.job_dir(spark, "llm/token_records")
+    return tokenized(_table(spark, tables_dir, "documents"))
+
+
+def tokenized(documents: DataFrame) -> DataFrame:
+    """Write ``documents`` as token records under the shared folder; place, length and checksum of each as read back."""
+    path = session.job_dir(documents.sparkSession, "llm/token_records")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    index = token_records.write_records(_table(spark, tables_dir, "documents"), path, tokenizer, END_ID)
+    index = token_records.write_records(documents, path, tokenizer, END_ID)
     read = token_records.read_records(index, path)
     return read.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
@@ -66,3 +71,28 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often to use each document so that small sources weigh more, none repeated over twice."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text", "source")
     return source_mixing.mix_sources(documents).select("doc_id", "source", "mix.*")
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold passages of which benchmark items, and how many words of them."""
+    found = decontamination.find_benchmarks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0), lambda n, span: n + span["end"] - span["first"]).cast("long")
+    names = F.array_join(F.sort_array(F.transform("items", lambda item: item.cast("string"))), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(names, 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+        "spans",
+    )
+
+
+def graded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected grade of every document, learnt from two thirds of those that are rated, and whether to keep it."""
+    documents, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    # toxic, poor, good
+    grades = labels.select("doc_id", F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2).alias("grade"))
+    model = quality_classifier.learn(documents, grades.filter(_fold(3) != 1))
+    return quality_classifier.grade(documents, model).withColumn("held_out", _fold(3) == 1)

@@ -174,10 +174,20 @@ def near_duplicates(documents: DataFrame, length: int = 4, radius: int = 4) -> D
 
     Texts are lower-cased (A-Z) and cut into shingles of ``length`` words. Fingerprints of ``radius`` or fewer
     differing bits are linked; a component is named for the smallest ``doc_id`` that links lead to. Null and empty
-    texts have fingerprint 0 and are linked like any other. Repeated rows are repeated in the result.
+    texts have fingerprint 0 and are linked like any other. Repeated rows are repeated in the result. Rows without a
+    ``doc_id`` get the component of equal fingerprints that have one, else null.
     """
     prints = stored(fingerprints(documents, length), "simhash")
     distinct = stored(prints.groupBy("print").agg(F.min("doc_id").alias("node")), "simhash_distinct")
-    found = connected_components(link(distinct, radius))
+    found = connected_components(link(distinct.filter("node IS NOT NULL"), radius))
     named = distinct.join(found, "node", "left").select("print", F.coalesce("component", "node").alias("component_id"))
     return prints.join(named, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def one_of_each(documents: DataFrame, length: int = 4, radius: int = 4) -> DataFrame:
+    """The row with the smallest ``doc_id`` of each group of near duplicates; of rows that share an id, any one.
+
+    Rows without a ``doc_id`` can't be told apart and all stay.
+    """
+    first = near_duplicates(documents, length, radius).filter("doc_id = component_id").select("doc_id").distinct()
+    return documents.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(documents.filter("doc_id IS NULL"))

@@ -9,6 +9,7 @@ block by block, in a random order within each block, up to the block's budget of
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import log
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ def find_exponent(sources: DataFrame, max_repeats: float, min_entropy: float | N
         # with Z = sum p^e, the entropy of p^e / Z is ln Z - e / Z * sum p^e ln p
         sums = [x for e in exponents for x in (F.sum(F.pow(share, F.lit(e))), F.sum(F.pow(share, F.lit(e)) * F.log(share)))]
         row = sources.agg(*(x.alias(f"s{i}") for i, x in enumerate(sums))).first()
-        return [float(F_z) for F_z in _entropy(exponents, row, size["n"])]
+        return _entropy(exponents, row, size["n"])
 
     within = _halve(lambda es: [repeats_at(e, size["least"], size["most"]) <= max_repeats for e in es])
     if min_entropy is None:
@@ -58,8 +59,6 @@ def find_exponent(sources: DataFrame, max_repeats: float, min_entropy: float | N
 
 
 def _entropy(exponents: list[float], row, n: int) -> list[float]:
-    from math import log
-
     return [(log(row[2 * i]) - e / row[2 * i] * row[2 * i + 1]) / log(n) for i, e in enumerate(exponents)]
 
 
@@ -134,3 +133,9 @@ def mix_sources(documents: DataFrame, max_repeats: float = 2.0, min_entropy: flo
             ).alias("mix"),
         )
     )
+
+
+def repeat_documents(documents: DataFrame, max_repeats: float = 2.0) -> DataFrame:
+    """The mixed corpus itself: each row of ``documents`` as often as the mix uses it."""
+    copies = F.explode(F.sequence(F.lit(1), F.col("mix.copies")))
+    return mix_sources(documents, max_repeats).select(*(F.col(f"`{c}`") for c in documents.columns), copies.alias("mixed copy")).drop("mixed copy")

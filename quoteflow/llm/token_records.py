@@ -26,6 +26,8 @@ from quoteflow.llm.words import split_words, text_blocks
 
 INDEX = "doc_id long, file string, at long, size long, n_tokens long, before long, width int"
 KNOWN_WORDS = 200_000
+#: Stands in records for a missing document id.
+NO_ID = -(1 << 63)
 
 
 def masked(data: bytes) -> int:
@@ -109,7 +111,7 @@ def write_records(documents: DataFrame, path: str, tokenizer_file: str, end_id:
                 ends, ids = encode(block.column("text"))
                 ids, rows, first = ids.astype(kind), [], 0
                 for doc_id, end in zip(block.column("doc_id").to_pylist(), ends.tolist()):
-                    record = frame(b"".join((struct.pack("<q", doc_id), ids[first:end].tobytes(), kind.type(end_id).tobytes())))
+                    record = frame(b"".join((struct.pack("<q", NO_ID if doc_id is None else doc_id), ids[first:end].tobytes(), kind.type(end_id).tobytes())))
                     out.write(record)
                     rows.append((doc_id, name, at, len(record), end - first + 1, before, kind.itemsize))
                     at, before, first = at + len(record), before + end - first + 1, end
@@ -127,7 +129,7 @@ def write_records(documents: DataFrame, path: str, tokenizer_file: str, end_id:
 def read_index(spark: SparkSession, path: str) -> DataFrame:
     """The index that :func:`write_records` left below ``path``, with ``start``: the ids of all documents before each."""
     index = spark.read.schema(INDEX).parquet(f"{path}/index")
-    files = index.groupBy("file").agg(F.min("doc_id").alias("first"), F.sum("n_tokens").alias("held"))
+    files = index.groupBy("file").agg(F.coalesce(F.min("doc_id"), F.lit(NO_ID)).alias("first"), F.sum("n_tokens").alias("held"))
     earlier = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     bases = files.select("file", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("base"))
     return index.join(bases, "file").withColumn("start", F.col("base") + F.col("before")).drop("base")
@@ -147,7 +149,7 @@ def read_records(index: DataFrame, path: str) -> DataFrame:
                     source = files.open_input_file(f"{folder}/{name}")
                 source.seek(row[3])
                 data = unframe(source.read(row[4]))
-                if struct.unpack_from("<q", data)[0] != row[0]:
+                if struct.unpack_from("<q", data)[0] != (NO_ID if row[0] is None else row[0]):
                     raise ValueError(f"the record at {row[3]} of {name} is of another document")
                 ids.append(np.frombuffer(data, f"<u{row[5]}", offset=8).astype("<u4").tobytes())
                 doc_ids.append(row[0])
