@@ -16,6 +16,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 from quoteflow.llm.words import split_words, text_blocks
 
 INDEX = "doc_id long, file string, at long, size long, n_tokens long, before long, width int"
-KNOWN_WORDS = 200_000
+#: Words whose ids a task remembers before it forgets those not seen lately.
+KNOWN_WORDS = 300_000
 #: Stands in records for a missing document id.
 NO_ID = -(1 << 63)
 
@@ -61,26 +63,43 @@ def encoder(tokenizer_file: str) -> tuple[int, Callable[[pa.Array], tuple[np.nda
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
     encode = lambda texts: [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
-    one, two, both = encode(["a", "b", " a\n b "])
-    known: dict[bytes, np.ndarray] = {}
+    one, two, both, upper = encode(["a", "b", " a\n b ", "A"])
+    known: dict[bytes, bytes] = {}
 
     def whole(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         found = encode([t or "" for t in texts.to_pylist()])
         return np.cumsum([len(ids) for ids in found]), np.fromiter((i for ids in found for i in ids), np.uint32)
 
+    def learn(words: list[bytes]) -> None:
+        """Encode new words as one text, which costs half as much, and cut its ids where words start."""
+        texts = [w.decode() for w in words]
+        found = tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        firsts = np.fromiter(map(itemgetter(0), found.offsets), np.int64, len(ids))
+        starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
+        cuts = (4 * np.searchsorted(firsts, starts)).tolist()
+        data = ids.tobytes()
+        known.update((word, data[a:b]) for word, a, b in zip(words, cuts, cuts[1:]))
+
     def by_word(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         starts, codes, words = split_words(texts, None)
         words = words.to_pylist()
+        if upper == one:  # but for the names of special tokens, which keep their case
+            words = [w if b"<" in w else w.lower() for w in words]
         if len(known) > KNOWN_WORDS:
+            recent = {w: known[w] for w in words if w in known}
             known.clear()
-        new = [w for w in words if w not in known]
-        known.update(zip(new, (np.array(ids, np.uint32) for ids in encode([w.decode() for w in new]))))
+            known.update(recent)
+        new = [w for w in dict.fromkeys(words) if w not in known]
+        for i in range(0, len(new), 10_000):
+            learn(new[i : i + 10_000])
         ids = [known[w] for w in words]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         firsts = np.cumsum(sizes) - sizes
         ends = np.cumsum(sizes[codes])
-        take = np.repeat(firsts[codes] - ends + sizes[codes], sizes[codes]) + np.arange(ends[-1] if len(ends) else 0)
-        return np.concatenate(([0], ends))[starts[1:]], np.concatenate([*ids, np.empty(0, np.uint32)])[take]
+        take = np.repeat((firsts[codes] - ends + sizes[codes]).astype(np.int32), sizes[codes])
+        take += np.arange(len(take), dtype=np.int32)
+        return np.concatenate(([0], ends))[starts[1:]], np.frombuffer(b"".join(ids), "<u4")[take]
 
     return tokenizer.get_vocab_size(), by_word if both == one + two else whole
 

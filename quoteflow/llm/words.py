@@ -28,6 +28,7 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", limit:
             to = max(at + 1, int(np.searchsorted(ends, before + limit, side="right")))
             yield batch.slice(at, to - at)
             at = to
+        pa.default_memory_pool().release_unused()
 
 
 def translate(texts: pa.Array, table: bytes | None) -> pa.Array:
