@@ -1,7 +1,11 @@
-"""Intermediate tables in the shared folder of the session."""
+"""Intermediate tables and arrays in the shared folder of the session."""
 
 from __future__ import annotations
 
+import json
+import uuid
+
+import numpy as np
 from pyspark.sql import DataFrame
 
 from quoteflow import session
@@ -15,3 +19,50 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = session.job_dir(df.sparkSession, f"llm/{name}")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def shared_files(path: str):
+    """File system and folder of ``path``, for tasks that read or write bytes there."""
+    from pyarrow.fs import FileSystem
+
+    return FileSystem.from_uri(path)
+
+
+def save_arrays(path: str, arrays: dict[str, np.ndarray]) -> str:
+    """Write arrays as one file below ``path`` and return its name, new for each attempt of a task."""
+    files, folder = shared_files(path)
+    files.create_dir(folder)
+    name = f"{uuid.uuid4().hex}.arrays"
+    head = json.dumps([(k, a.dtype.str, len(a)) for k, a in arrays.items()]).encode()
+    with files.open_output_stream(f"{folder}/{name}") as out:
+        out.write(len(head).to_bytes(8, "little") + head)
+        for array in arrays.values():
+            out.write(np.ascontiguousarray(array).tobytes())
+    return name
+
+
+def map_arrays(path: str, name: str) -> dict[str, np.ndarray]:
+    """The arrays of :func:`save_arrays`, mapped into memory and not read until they are used.
+
+    From a store that can't be mapped they are copied to a local file, which goes with the last use of the arrays.
+    """
+    import shutil
+    import tempfile
+
+    from pyarrow.fs import LocalFileSystem
+
+    files, folder = shared_files(path)
+    if isinstance(files, LocalFileSystem):
+        data = np.memmap(f"{folder}/{name}", np.uint8, "r")
+    else:
+        with tempfile.TemporaryFile() as copy, files.open_input_stream(f"{folder}/{name}") as source:
+            shutil.copyfileobj(source, copy)
+            copy.flush()
+            data = np.memmap(copy, np.uint8, "r")
+    at = 8 + int.from_bytes(data[:8].tobytes(), "little")
+    found = {}
+    for key, kind, n in json.loads(data[8:at].tobytes()):
+        size = np.dtype(kind).itemsize * n
+        found[key] = np.frombuffer(data, kind, n, at) if n else np.empty(0, kind)
+        at += size
+    return found

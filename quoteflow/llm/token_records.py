@@ -16,6 +16,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from operator import itemgetter
 
 import numpy as np
@@ -23,11 +24,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quoteflow.llm.tables import shared_files
 from quoteflow.llm.words import split_words, text_blocks
 
 INDEX = "doc_id long, file string, at long, size long, n_tokens long, before long, width int"
-#: Words whose ids a task remembers before it forgets those not seen lately.
-KNOWN_WORDS = 300_000
+#: Words whose ids a worker remembers before it forgets those not seen lately.
+KNOWN_WORDS = 500_000
 #: Stands in records for a missing document id.
 NO_ID = -(1 << 63)
 
@@ -51,6 +53,7 @@ def unframe(record: bytes) -> bytes:
     return data
 
 
+@lru_cache(maxsize=1)  # a worker's later tasks go on with the words it knows
 def encoder(tokenizer_file: str) -> tuple[int, Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]]:
     """Vocabulary size, and a function from texts to (ends, ids): the ids of text ``i`` end at ``ends[i]``.
 
@@ -104,12 +107,6 @@ def encoder(tokenizer_file: str) -> tuple[int, Callable[[pa.Array], tuple[np.nda
     return tokenizer.get_vocab_size(), by_word if both == one + two else whole
 
 
-def _files(path: str):
-    from pyarrow.fs import FileSystem
-
-    return FileSystem.from_uri(path)
-
-
 def write_records(documents: DataFrame, path: str, tokenizer_file: str, end_id: int) -> DataFrame:
     """Tokenize all texts, write them below ``path`` in ascending ``doc_id`` order and return the index.
 
@@ -120,7 +117,7 @@ def write_records(documents: DataFrame, path: str, tokenizer_file: str, end_id:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size, encode = encoder(tokenizer_file)
         kind = np.dtype("<u2" if max(size - 1, end_id) < 1 << 16 else "<u4")
-        files, folder = _files(path)
+        files, folder = shared_files(path)
         at, before, name, out = 0, 0, f"{uuid.uuid4().hex}.rec", None
         try:
             for block in text_blocks(batches):
@@ -158,7 +155,7 @@ def read_records(index: DataFrame, path: str) -> DataFrame:
     """``doc_id``, ``start`` and ``ids`` (binary, 4 bytes per id, little-endian) of the indexed documents, checked."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, folder = _files(path)
+        files, folder = shared_files(path)
         name, source = None, None
         for batch in batches:
             ids, doc_ids, starts, held = [], [], [], 0
