@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow import session
-from quoteflow.llm import decontamination, language_id, quality_classifier, quality_rules, simhash, source_mixing, token_records, url_rules
+from quoteflow.llm import decontamination, language_id, ngram_model, quality_classifier, quality_rules, simhash, source_mixing, token_records, url_rules
 
 #: Sites and sections taken or left out, by host and start of the path.
 URL_RULES = (
@@ -96,3 +96,10 @@ def graded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     grades = labels.select("doc_id", F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2).alias("grade"))
     model = quality_classifier.learn(documents, grades.filter(_fold(3) != 1))
     return quality_classifier.grade(documents, model).withColumn("held_out", _fold(3) == 1)
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is under a word model learnt from four fifths of them."""
+    documents = _table(spark, tables_dir, "documents")
+    model = ngram_model.learn(documents.filter(_fold(5) != 1), session.job_dir(spark, "llm/ngram_model"))
+    return ngram_model.score(documents, model).withColumn("held_out", _fold(5) == 1)
