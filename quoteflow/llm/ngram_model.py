@@ -23,6 +23,8 @@ from quoteflow.llm.words import split_words, text_blocks
 
 #: Words a shard holds, about.
 SHARD_WORDS = 1 << 20
+#: Bits of a word's number that give its place in its shard; the rest name the shard.
+PLACES = 24
 #: Pairs are kept of words that occur this often, if the pair itself occurs twice.
 FREQUENT, PAIRS = 20, 2
 DISCOUNT = 0.5
@@ -97,48 +99,54 @@ def _by_shard(hashes: np.ndarray, bits: int) -> Iterator[tuple[int, np.ndarray]]
         yield int(shards[order[a]]), order[a:b]
 
 
-def counts_of(model: Model, hashes: np.ndarray) -> np.ndarray:
-    """How often each word occurs in the training texts."""
-    found = np.zeros(len(hashes), np.int64)
+def look_up(model: Model, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's number (-1: not in the training texts) and how often it occurs in them."""
+    ids, counts = np.full(len(hashes), -1), np.zeros(len(hashes), np.int64)
     for shard, rows in _by_shard(hashes, model.bits):
         if model.words[shard]:
             level = _shard(model.path, model.words[shard])
             place = np.minimum(np.searchsorted(level["words"], hashes[rows]), len(level["words"]) - 1)
-            found[rows] = np.where(level["words"][place] == hashes[rows], level["counts"][place], 0)
-    return found
+            known = level["words"][place] == hashes[rows]
+            ids[rows[known]] = shard << PLACES | place[known]
+            counts[rows[known]] = level["counts"][place[known]]
+    return ids, counts
 
 
 def successors_of(model: Model, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For pairs of words: the discounted share of the second after the first, and what the first leaves to others."""
+    """For pairs of a word's number and a :func:`short` hash: the share of the second after the first, and what that leaves."""
     share, rest = np.zeros(len(before)), np.ones(len(before))
-    for shard, rows in _by_shard(before, model.bits):
+    shards = np.where(before < 0, -1, before >> PLACES)
+    for shard in np.unique(shards[shards >= 0]).tolist():
         if not model.pairs[shard]:
             continue
-        level = _shard(model.path, model.pairs[shard])
-        place = np.minimum(np.searchsorted(level["words"], before[rows]), len(level["words"]) - 1)
-        known = level["words"][place] == before[rows]
-        rows, place = rows[known], place[known]
+        level, rows = _shard(model.path, model.pairs[shard]), np.flatnonzero(shards == shard)
+        place, wanted = before[rows] & ((1 << PLACES) - 1), after[rows]
         contexts, where = np.unique(place, return_inverse=True)
         pointers = EliasFano(level)
         low, end = pointers[contexts][where], pointers[contexts + 1][where]
-        high, wanted = end.copy(), after[rows]
+        high, last = end.copy(), len(level["next"]) - 1
         while (low < high).any():  # all successor ranges are halved together
             middle = (low + high) // 2
-            less = (level["next"][np.minimum(middle, len(level["next"]) - 1)] < wanted) & (low < high)
+            less = (level["next"][np.minimum(middle, last)] < wanted) & (low < high)
             low, high = np.where(less, middle + 1, low), np.where(less | (low >= high), high, middle)
-        at = np.minimum(low, len(level["next"]) - 1)
+        at = np.minimum(low, last)
         found = (low < end) & (level["next"][at] == wanted)
         share[rows] = np.where(found, 10.0 ** (-STEP * level["shares"][at]), 0)
         rest[rows] = level["rest"][place]
     return share, rest
 
 
-def _by_hash(column: str, bits: int) -> Column:
-    return F.shiftrightunsigned(column, 64 - bits).cast("int") if bits else F.lit(0)
+def short(hashes: np.ndarray) -> np.ndarray:
+    """32 bits that tell a word from the others after the same word."""
+    return (hashes >> np.uint64(32)).astype(np.uint32)
 
 
-def _write_shards(rows: DataFrame, keys: list[str], bits: int, path: str, build) -> list[str | None]:
-    """Sort ``rows`` by shard and keys, let ``build`` make arrays of each shard's columns, and save them."""
+def _top(column: str, bits: int) -> Column:
+    return F.shiftrightunsigned(column, 64 - bits) if bits else F.lit(0)
+
+
+def _write_shards(rows: DataFrame, shard: Column, bits: int, path: str, build) -> list[str | None]:
+    """Gather the rows of each shard, let ``build`` make arrays of its number and columns, and save them."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -146,7 +154,7 @@ def _write_shards(rows: DataFrame, keys: list[str], bits: int, path: str, build)
         def done() -> pa.RecordBatch:
             shard = held[0].column("shard")[0].as_py()
             columns = {c: np.concatenate([np.asarray(b.column(c)) for b in held]) for c in held[0].schema.names}
-            return pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int32()), "file": [save_arrays(path, build(columns))]})
+            return pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int32()), "file": [save_arrays(path, build(shard, columns))]})
 
         for batch in batches:
             shards = np.asarray(batch.column("shard"))
@@ -159,28 +167,28 @@ def _write_shards(rows: DataFrame, keys: list[str], bits: int, path: str, build)
         if held:
             yield done()
 
-    files = rows.withColumn("shard", _by_hash(keys[0], bits)).repartition("shard").sortWithinPartitions("shard", *keys).mapInArrow(write, "shard int, file string")
+    files = rows.withColumn("shard", shard.cast("int")).repartition("shard").sortWithinPartitions("shard").mapInArrow(write, "shard int, file string")
     names: list[str | None] = [None] * (1 << bits)
     for row in files.collect():
         names[row["shard"]] = row["file"]
     return names
 
 
-def _word_level(columns: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+def _word_level(shard: int, columns: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     words = columns["word"].view(np.uint64)
     order = np.argsort(words)
     return {"words": words[order], "counts": columns["n"][order]}
 
 
-def _pair_level(columns: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    before, after = columns["before"].view(np.uint64), columns["after"].view(np.uint32)
-    order = np.lexsort((after, before))
-    words, firsts = np.unique(before[order], return_index=True)
-    n, all_ = columns["n"][order], columns["before_n"][order]
-    steps = np.clip(np.ceil(-np.log10((n - DISCOUNT) / all_) / STEP), 0, 255).astype(np.uint8)
+def _pair_level(all_counts: np.ndarray, columns: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    before, after = columns["before"] & ((1 << PLACES) - 1), columns["after"].view(np.uint32)
+    order = np.argsort(before << 32 | after)
+    before, n = before[order], columns["n"][order]
+    steps = np.clip(np.ceil(-np.log10((n - DISCOUNT) / all_counts[before]) / STEP), 0, 255).astype(np.uint8)
     # what the quantised shares leave over goes to all words by their own frequency
-    rest = 1 - np.add.reduceat(10.0 ** (-STEP * steps), firsts) if len(firsts) else np.empty(0)
-    return {"words": words, "next": after[order], "shares": steps, "rest": np.maximum(rest, 1e-6).astype(np.float32)} | EliasFano.pack(np.append(firsts, len(before)))
+    rest = 1 - np.bincount(before, 10.0 ** (-STEP * steps), len(all_counts))
+    pointers = np.searchsorted(before, np.arange(len(all_counts) + 1))
+    return {"next": after[order], "shares": steps, "rest": np.maximum(rest, 1e-6).astype(np.float32)} | EliasFano.pack(pointers)
 
 
 def learn(documents: DataFrame, path: str) -> Model:
@@ -199,20 +207,23 @@ def learn(documents: DataFrame, path: str) -> Model:
     words = stored(texts.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).filter("n > 0"), "ngram_words")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     bits = max(0, distinct // SHARD_WORDS).bit_length()
-    first = Model(path, bits, _write_shards(words, ["word"], bits, path, _word_level), [None] * (1 << bits), tokens, distinct)
+    first = Model(path, bits, _write_shards(words, _top("word", bits), bits, path, _word_level), [None] * (1 << bits), tokens, distinct)
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             _, codes, hashes = _tokens(block.column("text"))
-            frequent = counts_of(first, hashes)
-            before = np.append(len(hashes) - 1, codes[:-1]).astype(np.int64)
-            both = (frequent[before] >= FREQUENT) & (frequent[codes] >= FREQUENT)
+            ids, counts = look_up(first, hashes)
+            frequent, before = counts >= FREQUENT, np.append(len(hashes) - 1, codes[:-1])
+            both = frequent[before] & frequent[codes]
             pairs, n = np.unique(before[both] * len(hashes) + codes[both], return_counts=True)
             a, b = pairs // len(hashes), pairs % len(hashes)
-            yield pa.RecordBatch.from_pydict({"before": hashes[a].view(np.int64), "after": (hashes[b] >> np.uint64(32)).astype(np.uint32).view(np.int32), "before_n": frequent[a], "n": n})
+            yield pa.RecordBatch.from_pydict({"before": ids[a], "after": short(hashes[b]).view(np.int32), "n": n})
+
+    def build(shard: int, columns: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+        return _pair_level(_shard(path, first.words[shard])["counts"], columns)
 
-    pairs = texts.mapInArrow(count_pairs, "before long, after int, before_n long, n long").groupBy("before", "after").agg(F.first("before_n").alias("before_n"), F.sum("n").alias("n"))
-    return first._replace(pairs=_write_shards(pairs.filter(F.col("n") >= PAIRS), ["before"], bits, path, _pair_level))
+    pairs = texts.mapInArrow(count_pairs, "before long, after int, n long").groupBy("before", "after").agg(F.sum("n").alias("n"))
+    return first._replace(pairs=_write_shards(pairs.filter(F.col("n") >= PAIRS), F.shiftright("before", PLACES), bits, path, build))
 
 
 def score(documents: DataFrame, model: Model) -> DataFrame:
@@ -225,12 +236,12 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             starts, codes, hashes = _tokens(block.column("text"))
-            counts = counts_of(model, hashes)
+            ids, counts = look_up(model, hashes)
             single = (counts + 0.5) / (model.tokens + 0.5 * (model.distinct + 1))
-            before = np.append(len(hashes) - 1, codes[:-1]).astype(np.int64)
+            before = np.append(len(hashes) - 1, codes[:-1])
             pairs, where = np.unique(before * len(hashes) + codes, return_inverse=True)
             a, b = pairs // len(hashes), pairs % len(hashes)
-            share, rest = successors_of(model, hashes[a], (hashes[b] >> np.uint64(32)).astype(np.uint32))
+            share, rest = successors_of(model, ids[a], short(hashes[b]))
             sums = lambda values: np.add.reduceat(values, starts[:-1])
             yield pa.RecordBatch.from_pydict({
                 "doc_id": block.column("doc_id"),

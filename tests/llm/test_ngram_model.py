@@ -43,9 +43,10 @@ def test_probabilities_of_all_words_add_up_to_one(spark, monkeypatch):
     import pyarrow as pa
 
     hashes = nm.hash_words(pa.array([*(w.encode() for w in words), nm.END]))
-    single = (nm.counts_of(model, hashes) + 0.5) / (model.tokens + 0.5 * (model.distinct + 1))
-    for h in hashes:
-        share, rest = nm.successors_of(model, np.full(13, h), (hashes >> np.uint64(32)).astype(np.uint32))
+    ids, counts = nm.look_up(model, hashes)
+    single = (counts + 0.5) / (model.tokens + 0.5 * (model.distinct + 1))
+    for i in ids:
+        share, rest = nm.successors_of(model, np.full(13, i), nm.short(hashes))
         assert (share + rest * single).sum() + rest[0] * 0.5 / (model.tokens + 0.5 * (model.distinct + 1)) == pytest.approx(1)
     assert nm.score(df.limit(0), model).count() == 0
 
