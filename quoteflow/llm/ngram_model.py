@@ -87,11 +87,11 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 @lru_cache(maxsize=4096)
-def _shard(path: str, name: str) -> dict[str, np.ndarray]:
+def shard_arrays(path: str, name: str) -> dict[str, np.ndarray]:
     return map_arrays(path, name)
 
 
-def _by_shard(hashes: np.ndarray, bits: int) -> Iterator[tuple[int, np.ndarray]]:
+def by_shard(hashes: np.ndarray, bits: int) -> Iterator[tuple[int, np.ndarray]]:
     shards = (hashes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(hashes), np.int64)
     order = np.argsort(shards, kind="stable")
     edges = np.flatnonzero(np.diff(shards[order], prepend=-1, append=-1))
@@ -102,9 +102,9 @@ def _by_shard(hashes: np.ndarray, bits: int) -> Iterator[tuple[int, np.ndarray]]
 def look_up(model: Model, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each word's number (-1: not in the training texts) and how often it occurs in them."""
     ids, counts = np.full(len(hashes), -1), np.zeros(len(hashes), np.int64)
-    for shard, rows in _by_shard(hashes, model.bits):
+    for shard, rows in by_shard(hashes, model.bits):
         if model.words[shard]:
-            level = _shard(model.path, model.words[shard])
+            level = shard_arrays(model.path, model.words[shard])
             place = np.minimum(np.searchsorted(level["words"], hashes[rows]), len(level["words"]) - 1)
             known = level["words"][place] == hashes[rows]
             ids[rows[known]] = shard << PLACES | place[known]
@@ -119,7 +119,7 @@ def successors_of(model: Model, before: np.ndarray, after: np.ndarray) -> tuple[
     for shard in np.unique(shards[shards >= 0]).tolist():
         if not model.pairs[shard]:
             continue
-        level, rows = _shard(model.path, model.pairs[shard]), np.flatnonzero(shards == shard)
+        level, rows = shard_arrays(model.path, model.pairs[shard]), np.flatnonzero(shards == shard)
         place, wanted = before[rows] & ((1 << PLACES) - 1), after[rows]
         contexts, where = np.unique(place, return_inverse=True)
         pointers = EliasFano(level)
@@ -141,11 +141,11 @@ def short(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(32)).astype(np.uint32)
 
 
-def _top(column: str, bits: int) -> Column:
+def top_bits(column: str, bits: int) -> Column:
     return F.shiftrightunsigned(column, 64 - bits) if bits else F.lit(0)
 
 
-def _write_shards(rows: DataFrame, shard: Column, bits: int, path: str, build) -> list[str | None]:
+def write_shards(rows: DataFrame, shard: Column, bits: int, path: str, build) -> list[str | None]:
     """Gather the rows of each shard, let ``build`` make arrays of its number and columns, and save them."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,7 +207,7 @@ def learn(documents: DataFrame, path: str) -> Model:
     words = stored(texts.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).filter("n > 0"), "ngram_words")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     bits = max(0, distinct // SHARD_WORDS).bit_length()
-    first = Model(path, bits, _write_shards(words, _top("word", bits), bits, path, _word_level), [None] * (1 << bits), tokens, distinct)
+    first = Model(path, bits, write_shards(words, top_bits("word", bits), bits, path, _word_level), [None] * (1 << bits), tokens, distinct)
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -220,10 +220,10 @@ def learn(documents: DataFrame, path: str) -> Model:
             yield pa.RecordBatch.from_pydict({"before": ids[a], "after": short(hashes[b]).view(np.int32), "n": n})
 
     def build(shard: int, columns: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-        return _pair_level(_shard(path, first.words[shard])["counts"], columns)
+        return _pair_level(shard_arrays(path, first.words[shard])["counts"], columns)
 
     pairs = texts.mapInArrow(count_pairs, "before long, after int, n long").groupBy("before", "after").agg(F.sum("n").alias("n"))
-    return first._replace(pairs=_write_shards(pairs.filter(F.col("n") >= PAIRS), F.shiftright("before", PLACES), bits, path, build))
+    return first._replace(pairs=write_shards(pairs.filter(F.col("n") >= PAIRS), F.shiftright("before", PLACES), bits, path, build))
 
 
 def score(documents: DataFrame, model: Model) -> DataFrame:

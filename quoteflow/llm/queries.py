@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow import session
-from quoteflow.llm import decontamination, language_id, ngram_model, quality_classifier, quality_rules, simhash, source_mixing, token_records, url_rules
+from quoteflow.llm import decontamination, language_id, ngram_model, quality_classifier, quality_rules, simhash, source_mixing, suffix_dedup, token_records, url_rules
 
 #: Sites and sections taken or left out, by host and start of the path.
 URL_RULES = (
@@ -103,3 +103,10 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = _table(spark, tables_dir, "documents")
     model = ngram_model.learn(documents.filter(_fold(5) != 1), session.job_dir(spark, "llm/ngram_model"))
     return ngram_model.score(documents, model).withColumn("held_out", _fold(5) == 1)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats strings of 100 bytes from before, and a checksum of the rest."""
+    cut = suffix_dedup.remove_repeats(_table(spark, tables_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["first"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
