@@ -30,11 +30,12 @@ def history_gaps(history: DataFrame) -> DataFrame:
     once; each symbol's consecutive stored days are compared by calendar number, and only the
     holes between them are expanded, so work is proportional to the gaps themselves.
     """
-    dated = history.where(F.col("symbol").isNotNull() & F.col("trade_date").isNotNull())
+    dated = history.where(F.col("trade_date").isNotNull())
     calendar = dated.select("trade_date").distinct().withColumn(
         "__idx", F.row_number().over(Window.orderBy("trade_date"))
     )
-    days = dated.select("symbol", "trade_date").distinct().join(calendar, "trade_date")
+    named = dated.where(F.col("symbol").isNotNull()).select("symbol", "trade_date").distinct()
+    days = named.join(calendar, "trade_date")
     nxt = F.lead("__idx").over(Window.partitionBy("symbol").orderBy("__idx"))
     holes = days.withColumn("__next", nxt).where(F.col("__next") - F.col("__idx") > 1)
     missing = holes.select(

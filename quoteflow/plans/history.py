@@ -96,9 +96,8 @@ def stage_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     typed = typed_rows(X.classified_payload_bars(run, inp.master, inp.watchlist))
     wh = Warehouse.fresh(spark, "stage_batch")
     wh.ensure_tables()
-    wh.stage(typed)
-    wh.stage(typed)
     runs = run.select("run_at").distinct()
+    wh.stage(typed, runs)
     return wh.read_staging(runs).select(*HISTORY_COLUMNS)
 
 

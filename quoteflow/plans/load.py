@@ -8,7 +8,9 @@ only then drops the runs' staging and records the last applied run.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -58,43 +60,55 @@ def open_warehouse(wh: Warehouse, seed: DataFrame | None) -> Warehouse:
     return wh
 
 
-def load(
-    wh: Warehouse,
-    sources: list[Source],
-    job: str,
-    newer_only: bool = False,
-    batch_id: int | None = None,
-) -> None:
+def landed_rows(src: Source, order: Sequence[str]) -> DataFrame:
+    """The bar that stands for each key in a part of a run, its place in the run and why it doesn't load, if so."""
+    c = src.bars.where((F.col("key_rank") == 1) & F.col("quote_key").isNotNull() & F.col("trade_date").isNotNull())
+    keys = ("quote_key", "trade_date", "extracted_at")
+    # texts of bars that don't load may be wider than their columns
+    fields = [F.col(f) if f in keys else F.when(F.col("reason").isNull(), F.col(f)).alias(f) for f in HISTORY_COLUMNS]
+    return c.select(*fields, F.array(*(F.col(o).cast("bigint") for o in order)).alias("arrival"), "reason")
+
+
+def load_landed(wh: Warehouse, src: Source, order: Sequence[str], batch_id: int) -> None:
+    """Apply a stream's micro-batch of classified bars; its rejects are kept per micro-batch."""
+    bars = src.bars.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        kept = replace(src, bars=bars)
+        wh.write_batch_rejects(reject_rows(kept), batch_id)
+        wh.publish_landed(landed_rows(kept, order))
+    finally:
+        bars.unpersist()
+
+
+def load(wh: Warehouse, sources: list[Source], job: str) -> None:
     """Apply every run of the classified sources to history; per key the newest run wins.
 
     Runs are staged in partitions of their own and applied together: per key the row of the
-    greatest run_at wins, which equals applying the runs one by one in run_at order. With
-    ``newer_only`` a stored row newer than the staged one is kept (streaming, out-of-order runs).
-    With ``batch_id`` (a stream micro-batch) rejects are kept per micro-batch, since a run's
-    responses may span several.
+    greatest run_at wins, which equals applying the runs one by one in run_at order. Bars that the
+    caller has persisted stay so.
     """
-    kept = [Source(s.bars.persist(StorageLevel.MEMORY_AND_DISK), s.name, s.unit, s.position, s.chunk)
-            for s in sources]
+    own = [s.bars for s in sources if s.bars.storageLevel == StorageLevel.NONE]
+    for bars in own:
+        bars.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rejects = None
-        typed = None
-        for s in kept:
-            r, t = reject_rows(s), typed_rows(s.bars)
-            rejects = r if rejects is None else rejects.unionByName(r)
-            typed = t if typed is None else typed.unionByName(t)
-        if batch_id is None:
-            wh.write_rejects(rejects)
-        else:
-            wh.write_batch_rejects(rejects, batch_id)
+        wh.write_rejects(reduce(DataFrame.unionByName, map(reject_rows, sources)))
+        typed = reduce(DataFrame.unionByName, (typed_rows(s.bars) for s in sources))
         wh.stage(typed)
         runs = typed.select(F.col("extracted_at").alias("run_at")).distinct()
         staged = wh.read_staging(runs)
         parts = [r[0] for r in staged.select("run_part").distinct().collect()]
-        wh.publish(newest_per_key(staged), newer_only=newer_only)
+        wh.publish(newest_per_key(staged), staged)
         wh.drop_staging(parts)
         last = runs.agg(F.max("run_at")).collect()[0][0]
         if last is not None:
             wh.record_progress(job, last)
     finally:
-        for s in kept:
-            s.bars.unpersist()
+        for bars in own:
+            bars.unpersist()
+
+
+def resume(wh: Warehouse, runs: DataFrame, source: Callable[[DataFrame], Source], job: str) -> None:
+    """Apply the runs after the last one that ``job`` recorded, all of them without a record."""
+    wh.recover()
+    last = wh.last_run(job)
+    load(wh, [source(runs if last is None else runs.where(F.col("run_at") > F.lit(last).cast("timestamp_ntz")))], job)

@@ -13,9 +13,13 @@ months of the keys it stages:
 3. publish the merge with dynamic partition overwrite, leaving every other month as it was;
 4. remove the merge folder and the runs' staging only after publishing succeeds.
 
-A retry after a failure in step 3 or 4 publishes the same merge again, so the upsert is
-idempotent. Publishing assumes one writer at a time and is atomic per partition, not across
-partitions.
+A complete merge folder that is still there was cut off in step 3 or 4. :meth:`Warehouse.recover`
+publishes it again, which happens whenever the tables are opened and before every publish.
+Publishing assumes one writer at a time.
+
+Streams see a run in parts, so the bar that stands for a key in a run may still change. For them the
+history table also keeps the bars that do not stand at present, at most one per key and run;
+``standing`` tells which row is the key's history. Readers of :meth:`Warehouse.read_history` see only those.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ import re
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quoteflow.schema import HISTORY_COLUMNS, KEY_MONTH
@@ -49,19 +53,17 @@ ALERTS_DDL = (
     "close DOUBLE, min_price DOUBLE, max_price DOUBLE"
 )
 PAYLOAD_REJECTS_DDL = "payload_id BIGINT, run_at TIMESTAMP_NTZ, symbol STRING, reason STRING"
+# Of bars that a stream has applied: their place in the run, and why they don't load, if so.
+LANDED_DDL = "arrival ARRAY<BIGINT>, reason STRING, standing BOOLEAN"
 BREACHES_DDL = (
     "run_at TIMESTAMP_NTZ, symbol STRING, status STRING, close DOUBLE, min_price DOUBLE, "
     "max_price DOUBLE"
 )
 
 
-# Rows per written history file; a month larger than this is written by several tasks.
-ROWS_PER_FILE = 2_000_000
-
-
 def key_month(quote_key: F.Column) -> F.Column:
     """The ``yyyy-MM`` month of the date ending a key, or ``other``."""
-    m = F.regexp_extract(quote_key, r"([0-9]{4}-[0-9]{2})-[0-9]{2}$", 1)
+    m = F.regexp_extract(quote_key, r"([0-9]{4}-[0-9]{2})-[0-9]{2}\z", 1)
     return F.when(m != "", m).otherwise(F.lit("other"))
 
 
@@ -70,10 +72,26 @@ def run_partition(run_at: F.Column) -> F.Column:
     return F.date_format(run_at, "yyyyMMdd'T'HHmmssSSSSSS")
 
 
-def _fs_delete(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+def _fs(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path for it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def fs_delete(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
+def fs_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
+def _standing(rows: DataFrame) -> DataFrame:
+    """Typed rows as the history table stores them."""
+    landed = {"arrival": F.lit(None).cast("array<bigint>"), "reason": F.lit(None).cast("string"), "standing": F.lit(True)}
+    return rows.select(*HISTORY_COLUMNS).withColumns(landed | {KEY_MONTH: key_month(F.col("quote_key"))})
 
 
 class Warehouse:
@@ -130,7 +148,7 @@ class Warehouse:
         s = self.spark
         s.sql(f"CREATE SCHEMA IF NOT EXISTS {self.ns} LOCATION '{self.root}'")
         s.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.history} ({HISTORY_DDL}, {KEY_MONTH} STRING) "
+            f"CREATE TABLE IF NOT EXISTS {self.history} ({HISTORY_DDL}, {LANDED_DDL}, {KEY_MONTH} STRING) "
             f"USING parquet PARTITIONED BY ({KEY_MONTH}) LOCATION '{self.root}/history'"
         )
         s.sql(
@@ -162,11 +180,12 @@ class Warehouse:
             f"CREATE TABLE IF NOT EXISTS {self.progress} (job STRING, last_run TIMESTAMP_NTZ, "
             f"runs BIGINT) USING parquet LOCATION '{self.root}/progress'"
         )
+        self.recover()
 
     # reads
     def read_history(self) -> DataFrame:
         self.spark.catalog.refreshTable(self.history)
-        return self.spark.table(self.history).select(*HISTORY_COLUMNS)
+        return self.spark.table(self.history).where("standing").select(*HISTORY_COLUMNS)
 
     def read_staging(self, runs: DataFrame | None = None) -> DataFrame:
         self.spark.catalog.refreshTable(self.staging)
@@ -192,119 +211,114 @@ class Warehouse:
         """Replace just the partitions present in ``df``; all other partitions stay.
 
         ``insertInto`` takes the overwrite mode from the session, not from writer options, so
-        dynamic mode is set for the length of the insert.
+        dynamic mode is set for the length of the insert. Rows of a stream's micro-batch belong to
+        a session of their own, so the mode is set there.
         """
         cols = [f.name for f in self.spark.table(table).schema.fields]
-        key = "spark.sql.sources.partitionOverwriteMode"
-        prior = self.spark.conf.get(key, None)
-        self.spark.conf.set(key, "dynamic")
+        key, conf = "spark.sql.sources.partitionOverwriteMode", df.sparkSession.conf
+        prior = conf.get(key, None)
+        conf.set(key, "dynamic")
         try:
             df.select(*cols).write.insertInto(table, overwrite=True)
         finally:
             if prior is None:
-                self.spark.conf.unset(key)
+                conf.unset(key)
             else:
-                self.spark.conf.set(key, prior)
+                conf.set(key, prior)
+        self.spark.catalog.refreshTable(table)
+
+    def _overwrite_runs(self, rows: DataFrame, run_at: str, table: str, runs: DataFrame | None = None) -> None:
+        """Write rows into one partition per run, replacing what the runs had.
+
+        ``runs`` (a ``run_at`` column) also names runs that may have no rows now, whose old ones go.
+        Adaptive execution splits large runs over several tasks and writes small ones together.
+        """
+        if runs is not None:
+            self._empty_runs(table, runs)
+        rows = rows.withColumn("run_part", run_partition(F.col(run_at)))
+        self._overwrite_partitions(rows.hint("rebalance", "run_part"), table)
+
+    def _empty_runs(self, table: str, runs: DataFrame) -> None:
         self.spark.catalog.refreshTable(table)
+        stored = self.spark.table(table)
+        parts = runs.select(run_partition(F.col("run_at")).alias("run_part"))
+        held = stored.select("run_part").distinct().join(parts, "run_part", "left_semi").collect()
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in stored.schema.fields if f.name != "run_part")
+        for row in held:
+            self.spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (run_part = '{row.run_part}') SELECT {nothing} WHERE false")
 
     def import_history(self, rows: DataFrame) -> None:
         """Fill an empty history table from existing typed rows (one per key)."""
         self.spark.catalog.refreshTable(self.history)
         if self.spark.table(self.history).limit(1).count():
             return
-        self._overwrite_partitions(rows.withColumn(KEY_MONTH, key_month(F.col("quote_key"))), self.history)
+        self._overwrite_partitions(_standing(rows).hint("rebalance", KEY_MONTH), self.history)
 
-    def stage(self, typed: DataFrame) -> None:
+    def stage(self, typed: DataFrame, runs: DataFrame | None = None) -> None:
         """Write typed rows to staging, one partition per run; a run staged again is replaced."""
-        staged = typed.withColumn("run_part", run_partition(F.col("extracted_at")))
-        self._overwrite_partitions(self._split_runs(staged, F.xxhash64("quote_key")), self.staging)
+        self._overwrite_runs(typed, "extracted_at", self.staging, runs)
 
     def drop_staging(self, run_parts: Iterable[str]) -> None:
         for part in run_parts:
-            _fs_delete(self.spark, f"{self.root}/staging/run_part={part}")
+            fs_delete(self.spark, f"{self.root}/staging/run_part={part}")
         self.spark.catalog.refreshTable(self.staging)
 
-    def publish(
-        self, batch: DataFrame, newer_only: bool = False, retire: DataFrame | None = None
-    ) -> None:
+    def publish(self, batch: DataFrame, staged: DataFrame | None = None) -> None:
         """Upsert ``batch`` (typed rows, at most one per quote_key) into history.
 
         Only the months of the batch's keys are read and rewritten; a staged key replaces the
-        stored row whole, new keys are added, and all other rows stay as they were. With
-        ``newer_only`` a stored row whose ``extracted_at`` is greater than the staged row's is
-        kept, so a late older run never overwrites a newer one. ``retire`` lists stored rows
-        (quote_key, extracted_at) to remove first; the batch may carry their replacements.
+        stored row whole, new keys are added, and all other rows stay as they were. ``staged``
+        holds the same keys as the batch, where they can be read with less work.
         """
-        b = batch.select(*HISTORY_COLUMNS).withColumn(KEY_MONTH, key_month(F.col("quote_key")))
-        touched = b.select(KEY_MONTH)
-        if retire is not None:
-            touched = touched.unionByName(retire.select(key_month(F.col("quote_key")).alias(KEY_MONTH)))
-        months = [r[0] for r in touched.distinct().collect()]
-        if not months:
+        self.recover()
+        keys = (batch if staged is None else staged).select("quote_key")
+        current = self._stored_months(keys)
+        if current is not None:
+            kept = current.join(keys, "quote_key", "left_anti")
+            self._publish_months(kept.unionByName(_standing(batch)))
+
+    def publish_landed(self, bars: DataFrame) -> None:
+        """Apply bars of runs that are still landing, in any order and any number of times.
+
+        ``bars`` has the history columns, ``arrival`` (the bar's place in its run) and ``reason``
+        (null if it loads). In each run the bar that arrived first stands for its key, whether it
+        loads or not; of those that load, the newest run's is the key's history.
+        """
+        self.recover()
+        stored = self._stored_months(bars.select("quote_key"))
+        if stored is None:
             return
-        current = self.read_history_partitions(months)
-        buckets = self._write_buckets(b, current)
-        if retire is not None:
-            gone = retire.select("quote_key", "extracted_at")
-            current = current.join(gone, ["quote_key", "extracted_at"], "left_anti")
-        if newer_only:
-            rows = current.withColumn("__staged", F.lit(0)).unionByName(
-                b.withColumn("__staged", F.lit(1))
-            )
-            cols = [*HISTORY_COLUMNS, KEY_MONTH]
-            best = F.max_by(F.struct(*cols), F.struct("extracted_at", "__staged"))
-            merged = rows.groupBy("quote_key").agg(best.alias("__row")).select("__row.*")
-        else:
-            kept = current.join(b.select("quote_key"), "quote_key", "left_anti")
-            merged = kept.unionByName(b)
+        fresh = bars.withColumn("standing", F.lit(False)).withColumn(KEY_MONTH, key_month(F.col("quote_key")))
+        both = stored.unionByName(fresh.select(*stored.columns))
+        place = F.coalesce("arrival", F.array().cast("array<bigint>"))
+        firsts = both.groupBy("quote_key", "extracted_at").agg(F.min_by(F.struct(*stored.columns), place).alias("bar")).select("bar.*")
+        runs = Window.partitionBy("quote_key").orderBy(F.col("reason").isNotNull(), F.col("extracted_at").desc_nulls_last())
+        newest = F.row_number().over(runs) == 1
+        self._publish_months(firsts.withColumn("standing", newest & F.col("reason").isNull()))
+
+    def _stored_months(self, keys: DataFrame) -> DataFrame | None:
+        """All rows of the months that ``keys`` lie in; None without keys."""
+        months = [r[0] for r in keys.select(key_month(F.col("quote_key"))).distinct().collect()]
+        return self.read_history_partitions(months) if months else None
+
+    def _publish_months(self, merged: DataFrame) -> None:
         merge_dir = f"{self.root}/_merge/{uuid.uuid4().hex}"
-        pieces = F.coalesce(F.try_element_at(buckets, F.col(KEY_MONTH)), F.lit(1))
-        salt = F.pmod(F.xxhash64("quote_key"), pieces)
-        merged.repartition(KEY_MONTH, salt).write.partitionBy(KEY_MONTH).parquet(merge_dir)
-        published = self.spark.read.parquet(merge_dir)
-        self._overwrite_partitions(published, self.history)
-        emptied = [m for m in months if m not in {r[0] for r in published.select(KEY_MONTH).distinct().collect()}]
-        for m in emptied:
-            _fs_delete(self.spark, f"{self.root}/history/{KEY_MONTH}={m}")
-        if emptied:
-            self.spark.catalog.refreshTable(self.history)
-        _fs_delete(self.spark, merge_dir)
-
-    def _write_buckets(self, batch: DataFrame, current: DataFrame) -> F.Column:
-        """A literal map from each touched month to the number of tasks that write it.
-
-        A month's rows after the merge are at most its stored rows plus its staged rows. Stored
-        rows are counted from Parquet metadata alone, and both counts have one row per touched
-        month, so the map stays small however many rows a month holds. Each month is split into
-        about ``ROWS_PER_FILE``-row pieces by a hash of the key, so a month holding a large share
-        of history is written by many tasks, and a small month by one.
-        """
-        sizes: dict[str, int] = {}
-        for df in (current, batch):
-            for month, n in df.groupBy(KEY_MONTH).count().collect():
-                sizes[month] = sizes.get(month, 0) + n
-        if not sizes:
-            return F.create_map(F.lit("other"), F.lit(1))
-        pairs = []
-        for month, n in sizes.items():
-            pairs += [F.lit(month), F.lit(max(1, -(-n // ROWS_PER_FILE)))]
-        return F.create_map(*pairs)
-
-    def _split_runs(self, rows: DataFrame, salt: F.Column) -> DataFrame:
-        """Group each run's rows into about ``ROWS_PER_FILE``-row write tasks.
-
-        Without this every writing task leaves one small file per run it happens to hold. The
-        row count per run is one small aggregate (a row per run); a run holding a large share of
-        the rows is spread over many tasks by ``salt``, and a small run is written as one file.
-        """
-        sizes = rows.groupBy("run_part").count().collect()
-        if not sizes:
-            return rows
-        pairs = []
-        for part, n in sizes:
-            pairs += [F.lit(part), F.lit(max(1, -(-n // ROWS_PER_FILE)))]
-        pieces = F.coalesce(F.try_element_at(F.create_map(*pairs), F.col("run_part")), F.lit(1))
-        return rows.repartition("run_part", F.pmod(salt, pieces))
+        merged.hint("rebalance", KEY_MONTH).write.partitionBy(KEY_MONTH).parquet(merge_dir)
+        self._publish_merge(merge_dir)
+        fs_delete(self.spark, merge_dir)
+
+    def _publish_merge(self, merge_dir: str) -> None:
+        schema = self.spark.table(self.history).schema
+        self._overwrite_partitions(self.spark.read.schema(schema).parquet(merge_dir), self.history)
+
+    def recover(self) -> None:
+        """Publish again what was merged in full but perhaps not published, and mark it as done."""
+        fs, folder = _fs(self.spark, f"{self.root}/_merge")
+        for status in fs.listStatus(folder) if fs.exists(folder) else ():
+            merge_dir = status.getPath().toString()
+            if fs_exists(self.spark, f"{merge_dir}/_SUCCESS") and not fs_exists(self.spark, f"{merge_dir}/_PUBLISHED"):
+                self._publish_merge(merge_dir)
+                fs.create(_fs(self.spark, f"{merge_dir}/_PUBLISHED")[1]).close()
 
     def read_history_partitions(self, months: list[str]) -> DataFrame:
         self.spark.catalog.refreshTable(self.history)
@@ -312,9 +326,7 @@ class Warehouse:
 
     def write_rejects(self, rejects: DataFrame) -> None:
         """Quarantine rejected bars, one partition per run; a run written again is replaced."""
-        rows = rejects.withColumn("run_part", run_partition(F.col("run_at")))
-        salt = F.xxhash64("source", "unit_id", "chunk", "position", "symbol")
-        self._overwrite_partitions(self._split_runs(rows, salt), self.rejects)
+        self._overwrite_runs(rejects, "run_at", self.rejects)
 
     def write_batch_rejects(self, rejects: DataFrame, batch_id: int) -> None:
         """Quarantine the rejects of one stream micro-batch; a replayed batch replaces its own."""
@@ -328,51 +340,27 @@ class Warehouse:
 
     def write_payload_rejects(self, rejects: DataFrame) -> None:
         """Quarantine unusable responses and entries, one partition per run."""
-        self._overwrite_partitions(
-            rejects.withColumn("run_part", run_partition(F.col("run_at"))), self.payload_rejects
-        )
+        self._overwrite_runs(rejects, "run_at", self.payload_rejects)
 
     def read_payload_rejects(self) -> DataFrame:
         self.spark.catalog.refreshTable(self.payload_rejects)
         return self.spark.table(self.payload_rejects).drop("run_part")
 
-    def write_outbox(self, messages: DataFrame) -> None:
-        """Write addressed messages, one partition per run; only the written runs are replaced."""
-        self._overwrite_partitions(
-            messages.withColumn("run_part", run_partition(F.col("run_id"))), self.outbox
-        )
+    def write_outbox(self, messages: DataFrame, runs: DataFrame) -> None:
+        """Write the addressed messages of ``runs``, one partition per run; other runs stay."""
+        self._overwrite_runs(messages, "run_id", self.outbox, runs)
 
-    def write_alerts(self, rows: DataFrame) -> None:
-        """Write alert rows, one partition per run; only the written runs are replaced."""
-        self._overwrite_partitions(
-            rows.withColumn("run_part", run_partition(F.col("run_at"))), self.alerts
-        )
+    def write_alerts(self, rows: DataFrame, runs: DataFrame) -> None:
+        """Write the alert rows of ``runs``, one partition per run; other runs stay."""
+        self._overwrite_runs(rows, "run_at", self.alerts, runs)
 
     def read_alerts(self) -> DataFrame:
         self.spark.catalog.refreshTable(self.alerts)
         return self.spark.table(self.alerts).drop("run_part")
 
-    def write_breaches(self, rows: DataFrame) -> None:
-        """Write band breaches, one partition per run; only the written runs are replaced."""
-        self._overwrite_partitions(
-            rows.withColumn("run_part", run_partition(F.col("run_at"))), self.breaches
-        )
-
-    # folder of each run-partitioned table under the root
-    RUN_TABLES = {
-        "staging": "quote_staging",
-        "rejects": "bar_rejects",
-        "outbox": "alert_outbox",
-        "payload_rejects": "payload_rejects",
-        "breaches": "band_breaches",
-        "alerts": "band_alerts",
-    }
-
-    def clear_runs(self, folder: str, run_parts: Iterable[str]) -> None:
-        """Empty the given run partitions of a run-partitioned table this warehouse owns."""
-        for part in run_parts:
-            _fs_delete(self.spark, f"{self.root}/{folder}/run_part={part}")
-        self.spark.catalog.refreshTable(f"{self.ns}.{self.RUN_TABLES[folder]}")
+    def write_breaches(self, rows: DataFrame, runs: DataFrame) -> None:
+        """Write the band breaches of ``runs``, one partition per run; other runs stay."""
+        self._overwrite_runs(rows, "run_at", self.breaches, runs)
 
     def record_progress(self, job: str, last_run) -> None:
         """Record the last run a job applied, so a restart continues after it."""
@@ -382,10 +370,11 @@ class Warehouse:
         marker = f"{self.root}/_progress_next/{uuid.uuid4().hex}"
         prior.unionByName(row).withColumn("runs", F.lit(None).cast("bigint")).write.parquet(marker)
         s.read.parquet(marker).write.insertInto(self.progress, overwrite=True)
-        _fs_delete(s, marker)
+        fs_delete(s, marker)
         s.catalog.refreshTable(self.progress)
 
     def last_run(self, job: str):
+        """The last run that ``job`` recorded, or None."""
         self.spark.catalog.refreshTable(self.progress)
         rows = self.spark.table(self.progress).where(F.col("job") == job).select("last_run").collect()
         return rows[0][0] if rows else None

@@ -15,9 +15,6 @@ from quoteflow.functions.text import blank_to_null
 # Column names of the company CSV as the vendor file names them, mapped to ours.
 CSV_COLUMNS = {"Simbolo": "symbol", "Nombre": "name", "Sector": "sector", "Industria": "industry"}
 
-# How many offending symbols an error message names.
-NAMED_IN_ERROR = 50
-
 
 def read_company_csv(
     spark: SparkSession, path: str, sep: str = ";", columns: dict[str, str] | None = None
@@ -89,7 +86,7 @@ def check_watchlist(master: DataFrame, watchlist: DataFrame) -> int:
     ).collect()[0]
     found = []
     if summary.bad:
-        found = problems.where(F.col("n") != 1).orderBy("symbol").limit(NAMED_IN_ERROR).collect()
+        found = problems.where(F.col("n") != 1).orderBy("symbol").collect()
     if found:
         missing = [r.symbol for r in found if r.n == 0]
         repeated = [r.symbol for r in found if r.n > 1]

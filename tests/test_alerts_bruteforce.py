@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 import bruteforce as BF
-from conftest import assert_same_rows, data_dir, norm, rows_of_spark
+from table_rows import assert_same_rows, data_dir, norm, rows_of_spark
 from quoteflow.plans import alerting, extraction, inspection
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import bruteforce as BF
-from conftest import assert_same_rows, data_dir, norm, rows_of_spark
+from table_rows import assert_same_rows, data_dir, norm, rows_of_spark
 from collections import Counter
 from quoteflow.plans import extraction, history
 

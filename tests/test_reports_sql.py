@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, rows_of_spark, rows_of_sql
+from table_rows import assert_same_rows, rows_of_spark, rows_of_sql
 from quoteflow.plans import history, inspection
 
 CASES = [
@@ -30,7 +30,7 @@ CASES = [
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_report_matches_sql(spark, name, job, sql, folder):
-    from conftest import data_dir
+    from table_rows import data_dir
 
     tables = str(data_dir() / folder)
     got = job(spark, tables)
