@@ -33,6 +33,10 @@ class Inputs:
     def payloads(self) -> DataFrame:
         return spread(self._t("quote_payloads"))
 
+    @cached_property
+    def replies(self) -> DataFrame:
+        return self._t("quote_replies")
+
     @cached_property
     def feed(self) -> DataFrame:
         return spread(self._t("bar_feed"))

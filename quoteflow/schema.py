@@ -18,6 +18,19 @@ QUOTE_PAYLOADS = T.StructType(
     ]
 )
 
+QUOTE_REPLIES = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("attempt", T.IntegerType()),
+        T.StructField("run_at", T.TimestampNTZType()),
+        T.StructField("chunk", T.IntegerType()),
+        T.StructField("symbols", T.ArrayType(T.StringType())),
+        T.StructField("replied_at", T.TimestampNTZType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
 BAR_FEED = T.StructType(
     [
         T.StructField("file_id", T.LongType()),

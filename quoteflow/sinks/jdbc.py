@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.schema import HISTORY_COLUMNS
+from quoteflow.session import written
 
 COLUMN_TYPES = (
     "quote_key VARCHAR(80) PRIMARY KEY, trade_date DATE, symbol VARCHAR(50), "
@@ -94,8 +95,12 @@ def _write(df: DataFrame, wh: Warehouse, table: str) -> None:
 
 
 def apply_run(spark: SparkSession, wh: Warehouse, typed: DataFrame, run_part: str) -> None:
-    """Stage one run's typed rows, then delete and insert them into history in one transaction."""
+    """Stage one run's typed rows, then delete and insert them into history in one transaction.
+
+    Rows that a failed try left in staging are cleared first.
+    """
     cols = ", ".join(HISTORY_COLUMNS)
+    _execute(spark, wh, [(f"DELETE FROM {wh.staging} WHERE run_part = ?", [run_part])])
     _write(typed.select(*HISTORY_COLUMNS, F.lit(run_part).alias("run_part")), wh, wh.staging)
     _execute(
         spark,
@@ -126,7 +131,8 @@ def load_history_jdbc(
     ensure_tables(spark, wh)
     target = spark.read.jdbc(wh.url, wh.history, properties=dict(wh.properties))
     if seed_history is not None and target.limit(1).count() == 0:
-        _write(seed_history.select(*HISTORY_COLUMNS), wh, wh.history)
+        apply_run(spark, wh, seed_history, "first fill")
+    typed = written(typed, "warehouse_rows")
     parts = typed.select(
         "extracted_at", F.date_format("extracted_at", "yyyyMMdd'T'HHmmssSSSSSS").alias("run_part")
     ).distinct()

@@ -9,18 +9,33 @@ an array ``values`` reads with null ``values``. This tells apart the three kinds
 * ``not_keyed_by_symbol``: some top-level value is not an object, as in a whole-response error;
 * ``no_values``: an entry of a usable response without a ``values`` array.
 
+A variant ends at 128 MB, and at 16 MB for a single text. Larger bodies that it can't hold are read as a map of
+entry texts instead, with the same outcome.
+
 Nothing here shuffles a body: copies of a response (same ``payload_id``) are removed after the
 small per-response or per-bar columns are computed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.schema import BAR_FIELDS, ENTRY_TYPE
 
 
+#: Bodies up to this many bytes always fit a variant, if they are JSON at all.
+VARIANT_BYTES = 16 << 20
+
+
+def _large_entries(body: str) -> Column:
+    """Entries of a body too large for a variant; null if it isn't a JSON object or repeats a key."""
+    unlimited = {"maxStringLen": str(2**31 - 1)}
+    top = F.from_json(body, "map<string, string>", unlimited)
+    entries = F.transform_values(top, lambda k, v: F.when(v.startswith("{"), F.from_json(v, ENTRY_TYPE, unlimited)))
+    return F.when(F.size(F.array_distinct(F.map_keys(top))) == F.size(top), entries)
+
+
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Add ``entries`` (map of symbol to entry struct) and ``reason`` (null when usable)."""
     doc = F.try_parse_json("body")
@@ -29,7 +44,8 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     entries = F.transform_values(
         "__top", lambda k, v: F.try_variant_get(v, "$", ENTRY_TYPE)
     )
-    parsed = parsed.withColumn("entries", entries)
+    large = F.when(F.col("__doc").isNull() & (F.octet_length("body") > VARIANT_BYTES), _large_entries("body"))
+    parsed = parsed.withColumn("entries", F.coalesce(entries, large))
     keyed = F.forall(F.map_values("entries"), lambda e: e.isNotNull())
     reason = (
         F.when(F.col("entries").isNull(), F.lit("not_json"))

@@ -8,6 +8,7 @@ from quoteflow import schema
 
 SCHEMAS = {
     "quote_payloads": schema.QUOTE_PAYLOADS,
+    "quote_replies": schema.QUOTE_REPLIES,
     "bar_feed": schema.BAR_FEED,
     "company_master": schema.COMPANY_MASTER,
     "watchlist": schema.WATCHLIST,

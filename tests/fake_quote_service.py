@@ -6,9 +6,9 @@ import json
 def reply(url, params):
     symbols = params["symbol"].split(",")
     if "FAIL" in symbols:
-        raise OSError("service unavailable")
+        return 503, None
     n = int(params["outputsize"])
-    return json.dumps(
+    return 200, json.dumps(
         {
             s: {
                 "meta": {"symbol": s, "interval": params["interval"]},

@@ -1,41 +1,80 @@
-"""The quote-service source, driven by a local transport with made-up responses."""
+"""Requests to the quote service, with made-up and with recorded replies."""
 
 from __future__ import annotations
 
+from collections import defaultdict
+from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from quoteflow.plans import extract as X
-from quoteflow.sources.quote_service import fetch_quotes
-from quoteflow.sources.payloads import classify_payloads, parse_payloads
+from quoteflow.plans.inspection import fetch_quotes_replay
+from quoteflow.sources import payloads as P
+from quoteflow.sources.quote_service import fetch_quotes, http_get, http_service, land, quote_requests
+from quoteflow.sources.tables import read_table
 
+RUN_AT = datetime(2024, 7, 5, 20)
 
-@pytest.fixture(autouse=True, scope="module")
-def ship_transport(spark):
+
+@pytest.fixture(scope="module")
+def service(spark):
     spark.sparkContext.addPyFile(str(Path(__file__).with_name("fake_quote_service.py")))
+    from fake_quote_service import reply
+
+    return http_service("", {"interval": "1day", "outputsize": "4"}, at_once=2, get=reply)
+
+
+def test_usable_replies_land_and_failures_are_reported(spark, service, tmp_path):
+    symbols = [f"S{i:02d}" for i in range(7)] + ["FAIL"]
+    fetched = fetch_quotes(quote_requests(spark, symbols, RUN_AT, chunk_size=3), service, pause_s=0)
+    rows = {r.chunk: r for r in fetched.collect()}
+    assert {c: (r.outcome, r.tries, r.status) for c, r in rows.items()} == {
+        0: ("landed", 1, 200), 1: ("landed", 1, 200), 2: ("failed", 6, 503)}
+    assert rows[2].body is None and rows[2].landed_at is None and rows[2].symbols == "S06,FAIL"
+    land(fetched, f"{tmp_path}/landing")
+    landed = spark.read.parquet(f"{tmp_path}/landing")
+    assert landed.select("run_at").distinct().first()[0] == RUN_AT
+    bars = X.payload_bars(landed)
+    assert bars.count() == 6 * 4 and bars.select("symbol").distinct().count() == 6
+
+
+def test_unreachable_service_gives_no_reply():
+    assert http_get("file:///nowhere", {}) == (None, None)
+
+
+def test_recorded_requests_follow_their_attempts(spark, smoke_dir):
+    replies = read_table(spark, smoke_dir, "quote_replies")
+    as_payloads = replies.select(
+        (F.col("request_id") * 1000 + F.col("attempt")).alias("payload_id"), "run_at", F.col("replied_at").alias("landed_at"), "chunk", "body")
+    valid = {r.payload_id for r in P.classify_payloads(P.parse_payloads(as_payloads)).filter("valid").collect()}
+    attempts = defaultdict(dict)
+    for r in replies.collect():
+        attempts[r.request_id][r.attempt] = r
+    want = {}
+    for request, made in attempts.items():
+        first = made[min(made)]
+        for tries, attempt in enumerate(sorted(made)[:6], 1):
+            r = made[attempt]
+            usable = r.status == 200 and request * 1000 + attempt in valid
+            if usable:
+                break
+        symbols = ",".join(s for s in first.symbols if s is not None)
+        reply = ("landed", r.status, r.replied_at, r.body) if usable else ("failed", r.status, None, None)
+        want[request] = (first.run_at, first.chunk, symbols, tries, *reply)
+    got = fetch_quotes_replay(spark, smoke_dir).collect()
+    assert len(got) == len(want)
+    assert {r.request_id: (r.run_at, r.chunk, r.symbols, r.tries, r.outcome, r.status, r.landed_at, r.body) for r in got} == want
+    assert {r.outcome for r in got} == {"landed", "failed"}
 
 
-def test_one_response_per_chunk(spark):
-    symbols = [f"S{i:02d}" for i in range(7)]
-    got = fetch_quotes(
-        spark, symbols, chunk_size=3, outputsize=4, run_at="2024-07-05 20:00:00",
-        transport="fake_quote_service:reply",
-    )
-    rows = got.orderBy("chunk").collect()
-    assert [r.chunk for r in rows] == [0, 1, 2]
-    assert len({r.payload_id for r in rows}) == 3
-    assert {str(r.run_at) for r in rows} == {"2024-07-05 20:00:00"}
-    bars = X.payload_bars(got)
-    assert bars.count() == 7 * 4
-    assert bars.select("symbol").distinct().count() == 7
-
-
-def test_failed_request_lands_as_error_response(spark):
-    got = fetch_quotes(
-        spark, ["AAA", "FAIL"], chunk_size=1, outputsize=2, run_at="2024-07-05 20:00:00",
-        transport="fake_quote_service:reply",
-    )
-    classified = {r.chunk: r for r in classify_payloads(parse_payloads(got)).collect()}
-    assert classified[0].valid and classified[0].bars == 2
-    assert not classified[1].valid and classified[1].reason == "not_keyed_by_symbol"
+def test_a_very_long_text_does_not_hide_the_bars(spark):
+    """A made-up body with one long text, whole and cut short."""
+    some = F.col("id") >= 0  # keeps the text out of the query plan
+    body = F.concat(F.lit('{"A": {"note": "'), F.repeat(F.when(some, "x"), 17 << 20), F.lit('", "values": [{"close": "1"}'))
+    rows = spark.range(0, 2, 1, 1).select(
+        F.col("id").alias("payload_id"), F.lit(RUN_AT).alias("run_at"), F.lit(RUN_AT).alias("landed_at"), F.lit(0).alias("chunk"),
+        F.concat(body, F.when(F.col("id") == 0, "]}}").otherwise("]}")).alias("body"))
+    found = {r.payload_id: (r.reason, r.bars) for r in P.classify_payloads(P.parse_payloads(rows)).collect()}
+    assert found == {0: (None, 1), 1: ("not_json", None)}
