@@ -99,3 +99,12 @@ def test_components_of_chains_loops_and_repeats(spark):
     links = [(i, i + 1) for i in range(60)] + [(200, 100), (100, 200), (100, 100), (7, 7), (300, 200), (500, 500)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(61)} | {100: 100, 200: 100, 300: 100}
+
+
+def test_components_with_a_hub_among_many_pairs(spark):
+    star = [(1_000_000, i) for i in range(1, 1500)]
+    pairs = [(i, i + 1) for i in range(10_000, 14_000, 2)]
+    chain = [(i, i + 1) for i in range(20_000, 20_100)]
+    got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(star + pairs + chain, "a long, b long")).collect()}
+    want = {i: 1 for i in (*range(1, 1500), 1_000_000)} | {i: i - i % 2 for i in range(10_000, 14_000)} | {i: 20_000 for i in range(20_000, 20_101)}
+    assert got == want
