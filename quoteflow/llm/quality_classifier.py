@@ -24,8 +24,8 @@ SAMPLE_TEXTS = 8000
 #: Features in fewer of them have no weight.
 MIN_TEXTS = 10
 BUCKETS = 1 << 20
-#: Letters that stand for how a word begins.
-STEM = 4
+#: Longer words are also described by their first letters, this many: endings and compounds vary.
+STEMS = (4, 6, 8)
 STEPS, RATE, DECAY = 300, 0.1, 1e-3
 
 
@@ -49,7 +49,8 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return np.empty(0, np.int64), np.empty(0, np.int64)
     plain = words.view(pa.large_string())
     cores = pc.replace_substring_regex(plain, r"[^\p{L}\p{N}]+", "").dictionary_encode()
-    starts_of_words = pc.utf8_slice_codeunits(cores.dictionary, 0, STEM)
+    sizes_of_words = pc.utf8_length(cores.dictionary)
+    stems = [pc.if_else(pc.greater(sizes_of_words, n), pc.utf8_slice_codeunits(cores.dictionary, 0, n), "").dictionary_encode() for n in STEMS]
     marks = pc.replace_substring_regex(plain, r"[\p{L}\p{N}]+", "w").dictionary_encode()
     extra = np.asarray(pc.subtract(pc.utf8_length(marks.dictionary), 1))[np.asarray(marks.indices)]
     rows = np.repeat(np.arange(len(texts)), np.diff(starts))
@@ -58,9 +59,11 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.maximum(1, np.diff(starts))
     repeated = np.searchsorted((0.02, 0.1, 0.3), np.bincount(rows, again, len(texts)) / sizes)
     marked = 4 + np.searchsorted((0.2, 0.3, 0.5, 1, 2), np.bincount(rows, extra[codes], len(texts)) / sizes)
-    described = ((cores.dictionary, cores), (starts_of_words, cores), (marks.dictionary, marks))
-    kinds = [_hashed(names.cast(pa.large_binary()), salt)[np.asarray(x.indices)][codes] for salt, (names, x) in enumerate(described)]
-    pairs = np.unique(np.concatenate([rows * BUCKETS + k for k in kinds] + [np.arange(len(texts)) * BUCKETS + k for k in (repeated, marked)]))
+    kinds = [_hashed(x.dictionary.cast(pa.large_binary()), salt)[np.asarray(x.indices)] for salt, x in enumerate((cores, marks, *stems))]
+    of_words = [*kinds[:2], *(k[np.asarray(cores.indices)] for k in kinds[2:])]
+    once = np.unique(rows * len(words) + codes)
+    rows, codes = once // len(words), once % len(words)
+    pairs = np.unique(np.concatenate([rows * BUCKETS + k[codes] for k in of_words] + [np.arange(len(texts)) * BUCKETS + k for k in (repeated, marked)]))
     return pairs // BUCKETS, pairs % BUCKETS
 
 
