@@ -1,10 +1,14 @@
 """Scoring texts by a word-pair model kept as a compact trie in shared files.
 
 The first level holds all words of the training texts (as 64-bit hashes, sorted) with their counts; the second, for
-each frequent word, the frequent words seen after it. Where a word's successors begin is a rising sequence, kept in
-Elias-Fano form: the low bits of each number packed, the high bits as distances in unary. Shares of successors
-are quantised to 256 steps of their logarithm. The trie is cut by word hash into shards of bounded size, which
-tasks map into memory, so that they read only the parts that their texts touch.
+each word, all words seen after it. Where a word's successors begin is a rising sequence, kept in Elias-Fano form: the
+low bits of each number packed, the high bits as distances in unary. Shares of successors are quantised to 256 steps of
+their logarithm. Both levels are cut into shards of bounded size, which tasks map into memory, so that they read only the
+parts that their texts touch.
+
+The first level is cut by word hash. For the second, the words of a shard lie on a line, each with a stretch as long as its
+count, and its successors are spread over that stretch by their hash. The line is cut at even distances, so no shard
+gets more pairs than others, and those of a very frequent word lie in several.
 """
 
 from __future__ import annotations
@@ -25,8 +29,8 @@ from quoteflow.llm.words import split_words, text_blocks
 SHARD_WORDS = 1 << 20
 #: Bits of a word's number that give its place in its shard; the rest name the shard.
 PLACES = 24
-#: Pairs are kept of words that occur this often, if the pair itself occurs twice.
-FREQUENT, PAIRS = 20, 2
+#: Occurrences of words whose successors a shard of the second level holds.
+SHARD_PAIRS = 1 << 22
 DISCOUNT = 0.5
 #: Stands for the end of a text, and for what comes before its first word.
 END = b"\n"
@@ -63,12 +67,13 @@ class EliasFano:
 
 
 class Model(NamedTuple):
-    """Where the trie lies: files of both levels by shard (None: empty), and the totals of the training texts."""
+    """Where the trie lies: files of both levels by shard (none if empty), and the totals of the training texts."""
 
     path: str
     bits: int
-    words: list[str | None]
-    pairs: list[str | None]
+    words: dict[int, str]
+    pairs: dict[int, str]
+    room: int
     tokens: int
     distinct: int
 
@@ -80,10 +85,21 @@ def hash_words(words: pa.Array) -> np.ndarray:
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(starts, codes, hashes) with an end after each text; text ``i`` has codes ``starts[i]`` to ``starts[i + 1]``."""
+    """(starts, codes, hashes) with an end after each text; text ``i`` has codes ``starts[i]`` to ``starts[i + 1]``.
+
+    Hashes are sorted, so pairs of codes are in the order of the trie.
+    """
     starts, codes, words = split_words(texts)
     hashes = np.append(hash_words(words), hash_words(pa.array([END])))
-    return starts + np.arange(len(starts)), np.insert(codes.astype(np.int64), starts[1:], len(words)), hashes
+    order = np.argsort(hashes)
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    return starts + np.arange(len(starts)), rank[np.insert(codes.astype(np.int64), starts[1:], len(words))], hashes[order]
+
+
+def _pairs(codes: np.ndarray, n: int) -> np.ndarray:
+    """Each word with the one before it, as one number; the first follows an end, which is also the last."""
+    return np.append(codes[-1:], codes[:-1]) * n + codes
 
 
 @lru_cache(maxsize=4096)
@@ -92,7 +108,11 @@ def shard_arrays(path: str, name: str) -> dict[str, np.ndarray]:
 
 
 def by_shard(hashes: np.ndarray, bits: int) -> Iterator[tuple[int, np.ndarray]]:
-    shards = (hashes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(hashes), np.int64)
+    return grouped((hashes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(hashes), np.int64))
+
+
+def grouped(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard with the places where it stands."""
     order = np.argsort(shards, kind="stable")
     edges = np.flatnonzero(np.diff(shards[order], prepend=-1, append=-1))
     for a, b in zip(edges, edges[1:]):
@@ -103,27 +123,54 @@ def look_up(model: Model, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each word's number (-1: not in the training texts) and how often it occurs in them."""
     ids, counts = np.full(len(hashes), -1), np.zeros(len(hashes), np.int64)
     for shard, rows in by_shard(hashes, model.bits):
-        if model.words[shard]:
+        if shard in model.words:
             level = shard_arrays(model.path, model.words[shard])
             place = np.minimum(np.searchsorted(level["words"], hashes[rows]), len(level["words"]) - 1)
             known = level["words"][place] == hashes[rows]
             ids[rows[known]] = shard << PLACES | place[known]
-            counts[rows[known]] = level["counts"][place[known]]
+            counts[rows[known]] = level["line"][place[known] + 1] - level["line"][place[known]]
     return ids, counts
 
 
+def stretches(model: Model, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the stretches of known words begin on the lines of their shards, and how long they are."""
+    begins, sizes = np.empty(len(ids), np.int64), np.empty(len(ids), np.int64)
+    for shard, rows in grouped(ids >> PLACES):
+        line, place = shard_arrays(model.path, model.words[shard])["line"], ids[rows] & ((1 << PLACES) - 1)
+        begins[rows], sizes[rows] = line[place], line[place + 1] - line[place]
+    return begins, sizes
+
+
+def pair_shards(ids: np.ndarray, begins: np.ndarray, sizes: np.ndarray, after: np.ndarray, room: int) -> np.ndarray:
+    """The shards of the second level that hold words with the :func:`short` hashes ``after`` as successors of ``ids``."""
+    return ids >> PLACES << PLACES | (begins + (sizes * (after / 2.0**32)).astype(np.int64)) // room
+
+
 def successors_of(model: Model, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For pairs of a word's number and a :func:`short` hash: the share of the second after the first, and what that leaves."""
-    share, rest = np.zeros(len(before)), np.ones(len(before))
-    shards = np.where(before < 0, -1, before >> PLACES)
-    for shard in np.unique(shards[shards >= 0]).tolist():
-        if not model.pairs[shard]:
+    share, rest, known = np.zeros(len(before)), np.ones(len(before)), np.flatnonzero(before >= 0)
+    contexts, where = np.unique(before[known], return_inverse=True)
+    begins, sizes = stretches(model, contexts)
+    # what all successors of a word take is the sum over the shards that its stretch touches
+    first = begins // model.room
+    touched = (begins + sizes - 1) // model.room - first + 1
+    context = np.repeat(np.arange(len(contexts)), touched)
+    piece = np.arange(len(context)) + np.repeat(first - np.cumsum(touched) + touched, touched)
+    taken = np.zeros(len(contexts))
+    for shard, rows in grouped(contexts[context] >> PLACES << PLACES | piece):
+        if shard in model.pairs:
+            level = shard_arrays(model.path, model.pairs[shard])
+            taken[context[rows]] += level["taken"][(contexts[context[rows]] & ((1 << PLACES) - 1)) - level["first"][0]]
+    # what the quantised shares leave over goes to all words by their own frequency
+    rest[known] = np.maximum(1 - taken, 1e-6)[where]
+    for shard, rows in grouped(pair_shards(before[known], begins[where], sizes[where], after[known], model.room)):
+        if shard not in model.pairs:
             continue
-        level, rows = shard_arrays(model.path, model.pairs[shard]), np.flatnonzero(shards == shard)
-        place, wanted = before[rows] & ((1 << PLACES) - 1), after[rows]
-        contexts, where = np.unique(place, return_inverse=True)
+        level, rows = shard_arrays(model.path, model.pairs[shard]), known[rows]
+        place, wanted = (before[rows] & ((1 << PLACES) - 1)) - level["first"][0], after[rows]
+        asked, which = np.unique(place, return_inverse=True)
         pointers = EliasFano(level)
-        low, end = pointers[contexts][where], pointers[contexts + 1][where]
+        low, end = pointers[asked][which], pointers[asked + 1][which]
         high, last = end.copy(), len(level["next"]) - 1
         while (low < high).any():  # all successor ranges are halved together
             middle = (low + high) // 2
@@ -132,7 +179,6 @@ def successors_of(model: Model, before: np.ndarray, after: np.ndarray) -> tuple[
         at = np.minimum(low, last)
         found = (low < end) & (level["next"][at] == wanted)
         share[rows] = np.where(found, 10.0 ** (-STEP * level["shares"][at]), 0)
-        rest[rows] = level["rest"][place]
     return share, rest
 
 
@@ -145,8 +191,8 @@ def top_bits(column: str, bits: int) -> Column:
     return F.shiftrightunsigned(column, 64 - bits) if bits else F.lit(0)
 
 
-def write_shards(rows: DataFrame, shard: Column, bits: int, path: str, build) -> list[str | None]:
-    """Gather the rows of each shard, let ``build`` make arrays of its number and columns, and save them."""
+def write_shards(rows: DataFrame, shard: Column, path: str, build) -> dict[int, str]:
+    """Gather the rows of each shard, let ``build`` make arrays of its number and columns, and save them; the files by shard."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -154,7 +200,7 @@ def write_shards(rows: DataFrame, shard: Column, bits: int, path: str, build) ->
         def done() -> pa.RecordBatch:
             shard = held[0].column("shard")[0].as_py()
             columns = {c: np.concatenate([np.asarray(b.column(c)) for b in held]) for c in held[0].schema.names}
-            return pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int32()), "file": [save_arrays(path, build(shard, columns))]})
+            return pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int64()), "file": [save_arrays(path, build(shard, columns))]})
 
         for batch in batches:
             shards = np.asarray(batch.column("shard"))
@@ -167,28 +213,35 @@ def write_shards(rows: DataFrame, shard: Column, bits: int, path: str, build) ->
         if held:
             yield done()
 
-    files = rows.withColumn("shard", shard.cast("int")).repartition("shard").sortWithinPartitions("shard").mapInArrow(write, "shard int, file string")
-    names: list[str | None] = [None] * (1 << bits)
-    for row in files.collect():
-        names[row["shard"]] = row["file"]
-    return names
+    files = rows.withColumn("shard", shard.cast("long")).repartition("shard").sortWithinPartitions("shard").mapInArrow(write, "shard long, file string")
+    return {row["shard"]: row["file"] for row in files.collect()}
 
 
 def _word_level(shard: int, columns: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     words = columns["word"].view(np.uint64)
     order = np.argsort(words)
-    return {"words": words[order], "counts": columns["n"][order]}
+    return {"words": words[order], "line": np.append(0, np.cumsum(columns["n"][order]))}
 
 
-def _pair_level(all_counts: np.ndarray, columns: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    before, after = columns["before"] & ((1 << PLACES) - 1), columns["after"].view(np.uint32)
-    order = np.argsort(before << 32 | after)
-    before, n = before[order], columns["n"][order]
-    steps = np.clip(np.ceil(-np.log10((n - DISCOUNT) / all_counts[before]) / STEP), 0, 255).astype(np.uint8)
-    # what the quantised shares leave over goes to all words by their own frequency
-    rest = 1 - np.bincount(before, 10.0 ** (-STEP * steps), len(all_counts))
-    pointers = np.searchsorted(before, np.arange(len(all_counts) + 1))
-    return {"next": after[order], "shares": steps, "rest": np.maximum(rest, 1e-6).astype(np.float32)} | EliasFano.pack(pointers)
+def _pack(before: np.ndarray, after: np.ndarray, n: np.ndarray) -> bytes:
+    """Sorted pairs and their counts in 12 bytes each, most of them zeros."""
+    return np.concatenate((np.diff(before, prepend=0).astype("<u4"), after.astype("<u4"), n.astype("<u4"))).tobytes()
+
+
+def _pair_level(line: np.ndarray, begin: int, end: int, packed: np.ndarray) -> dict[str, np.ndarray]:
+    """The successors that lie between two places of a line, from the pairs that :func:`_pack` made of several blocks."""
+    first, last = np.searchsorted(line, begin, side="right") - 1, np.searchsorted(line[:-1], end)
+    blocks = [np.frombuffer(b, "<u4").reshape(3, -1) for b in packed]
+    pairs = np.concatenate([np.cumsum(b[0], dtype=np.int64) - first << 32 | b[1] for b in blocks])
+    order = np.argsort(pairs, kind="stable")
+    pairs, n = pairs[order], np.concatenate([b[2] for b in blocks])[order]
+    new = np.flatnonzero(np.diff(pairs, prepend=-1))
+    pairs, n = pairs[new], np.add.reduceat(n, new, dtype=np.int64)
+    before = pairs >> 32
+    steps = np.clip(np.ceil(-np.log10((n - DISCOUNT) / np.diff(line[first : last + 1])[before]) / STEP), 0, 255).astype(np.uint8)
+    taken = np.bincount(before, 10.0 ** (-STEP * steps), last - first).astype(np.float32)
+    pointers = np.searchsorted(before, np.arange(last - first + 1))
+    return {"first": np.array([first]), "next": pairs.astype(np.uint32), "shares": steps, "taken": taken} | EliasFano.pack(pointers)
 
 
 def learn(documents: DataFrame, path: str) -> Model:
@@ -207,23 +260,25 @@ def learn(documents: DataFrame, path: str) -> Model:
     words = stored(texts.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).filter("n > 0"), "ngram_words")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     bits = max(0, distinct // SHARD_WORDS).bit_length()
-    first = Model(path, bits, write_shards(words, top_bits("word", bits), bits, path, _word_level), [None] * (1 << bits), tokens, distinct)
+    room = SHARD_PAIRS
+    first = Model(path, bits, write_shards(words, top_bits("word", bits), path, _word_level), {}, room, tokens, distinct)
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             _, codes, hashes = _tokens(block.column("text"))
-            ids, counts = look_up(first, hashes)
-            frequent, before = counts >= FREQUENT, np.append(len(hashes) - 1, codes[:-1])
-            both = frequent[before] & frequent[codes]
-            pairs, n = np.unique(before[both] * len(hashes) + codes[both], return_counts=True)
-            a, b = pairs // len(hashes), pairs % len(hashes)
-            yield pa.RecordBatch.from_pydict({"before": ids[a], "after": short(hashes[b]).view(np.int32), "n": n})
+            ids, _ = look_up(first, hashes)
+            begins, sizes = stretches(first, ids)
+            pairs, n = np.unique(_pairs(codes, len(hashes)), return_counts=True)
+            a, after = pairs // len(hashes), short(hashes[pairs % len(hashes)])
+            before, found = ids[a] & ((1 << PLACES) - 1), [*grouped(pair_shards(ids[a], begins[a], sizes[a], after, room))]
+            packed = [_pack(before[rows], after[rows], n[rows]) for _, rows in found]
+            yield pa.RecordBatch.from_pydict({"part": pa.array([shard for shard, _ in found], pa.int64()), "pairs": pa.array(packed, pa.binary())})
 
     def build(shard: int, columns: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-        return _pair_level(shard_arrays(path, first.words[shard])["counts"], columns)
+        piece = shard & ((1 << PLACES) - 1)
+        return _pair_level(shard_arrays(path, first.words[shard >> PLACES])["line"], piece * room, (piece + 1) * room, columns["pairs"])
 
-    pairs = texts.mapInArrow(count_pairs, "before long, after int, n long").groupBy("before", "after").agg(F.sum("n").alias("n"))
-    return first._replace(pairs=write_shards(pairs.filter(F.col("n") >= PAIRS), F.shiftright("before", PLACES), bits, path, build))
+    return first._replace(pairs=write_shards(texts.mapInArrow(count_pairs, "part long, pairs binary"), F.col("part"), path, build))
 
 
 def score(documents: DataFrame, model: Model) -> DataFrame:
@@ -238,8 +293,7 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
             starts, codes, hashes = _tokens(block.column("text"))
             ids, counts = look_up(model, hashes)
             single = (counts + 0.5) / (model.tokens + 0.5 * (model.distinct + 1))
-            before = np.append(len(hashes) - 1, codes[:-1])
-            pairs, where = np.unique(before * len(hashes) + codes, return_inverse=True)
+            pairs, where = np.unique(_pairs(codes, len(hashes)), return_inverse=True)
             a, b = pairs // len(hashes), pairs % len(hashes)
             share, rest = successors_of(model, ids[a], short(hashes[b]))
             sums = lambda values: np.add.reduceat(values, starts[:-1])

@@ -99,7 +99,7 @@ def _spans(documents: DataFrame, repeated: DataFrame) -> DataFrame:
     """``doc_id``, ``first``, ``end``: bytes covered by strings that start earlier, in pieces."""
     path = session.job_dir(documents.sparkSession, "llm/repeated_grams")
     bits = max(0, repeated.count() // SHARD_WORDS).bit_length()
-    names = write_shards(repeated, top_bits("gram", bits), bits, path, lambda _, c: {"grams": np.sort(c["gram"].view(np.uint64))})
+    names = write_shards(repeated, top_bits("gram", bits), path, lambda _, c: {"grams": np.sort(c["gram"].view(np.uint64))})
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, data, starts in _blocks(batches):
@@ -108,7 +108,7 @@ def _spans(documents: DataFrame, repeated: DataFrame) -> DataFrame:
             first, end = _runs(inside, least, text)
             again = np.zeros(len(first), bool)
             for shard, rows in by_shard(least[first], bits):
-                if names[shard]:
+                if shard in names:
                     known, wanted = shard_arrays(path, names[shard])["grams"], least[first[rows]]
                     again[rows] = known[np.minimum(np.searchsorted(known, wanted), len(known) - 1)] == wanted
             first, end = first[again], end[again]

@@ -46,19 +46,25 @@ def map_arrays(path: str, name: str) -> dict[str, np.ndarray]:
 
     From a store that can't be mapped they are copied to a local file, which goes with the last use of the arrays.
     """
+    import mmap
     import shutil
     import tempfile
 
     from pyarrow.fs import LocalFileSystem
 
+    def mapped(file) -> np.ndarray:
+        # no file stays open, so that a task can map thousands
+        return np.frombuffer(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ, trackfd=False), np.uint8)
+
     files, folder = shared_files(path)
     if isinstance(files, LocalFileSystem):
-        data = np.memmap(f"{folder}/{name}", np.uint8, "r")
+        with open(f"{folder}/{name}", "rb") as file:
+            data = mapped(file)
     else:
         with tempfile.TemporaryFile() as copy, files.open_input_stream(f"{folder}/{name}") as source:
             shutil.copyfileobj(source, copy)
             copy.flush()
-            data = np.memmap(copy, np.uint8, "r")
+            data = mapped(copy)
     at = 8 + int.from_bytes(data[:8].tobytes(), "little")
     found = {}
     for key, kind, n in json.loads(data[8:at].tobytes()):

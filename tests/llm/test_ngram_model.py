@@ -51,6 +51,28 @@ def test_probabilities_of_all_words_add_up_to_one(spark, monkeypatch):
     assert nm.score(df.limit(0), model).count() == 0
 
 
+@pytest.mark.parametrize("room", [1 << 22, 7])
+def test_every_pair_is_kept(spark, monkeypatch, room):
+    monkeypatch.setattr(nm, "SHARD_PAIRS", room)
+    texts = ["a b a c", "a d", *(f"a x{i}" for i in range(40)), "a b"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)
+    model = nm.learn(df, session.job_dir(spark, "test"))
+    assert len(model.pairs) > 5 or room > 7
+    import pyarrow as pa
+
+    pairs = Counter(p for t in texts for p in zip(["\n", *tokens(t)], tokens(t)))
+    counts = Counter(w for t in texts for w in tokens(t))
+    numbers = lambda words: nm.look_up(model, nm.hash_words(pa.array([w.encode() for w in words])))[0]
+    before, after = zip(*pairs, ("b", "d"), ("x1", "a"))
+    share, rest = nm.successors_of(model, numbers(before), nm.short(nm.hash_words(pa.array([w.encode() for w in after]))))
+    # shares are rounded down by less than one step
+    exact = np.array([(pairs[p] - nm.DISCOUNT) / counts[p[0]] if p in pairs else 0 for p in zip(before, after)])
+    assert (share <= exact * 1.000001).all() and (share >= exact * 10**-nm.STEP * 0.999999).all()
+    for word in counts:
+        own = np.array(before) == word
+        assert rest[own] == pytest.approx(1 - share[own].sum())
+
+
 @pytest.mark.parametrize("top,n", [(1, 1), (10, 300), (10**6, 1000), (2**40, 50)])
 def test_elias_fano(top, n):
     values = np.sort(np.random.default_rng(n).integers(0, top, n))
