@@ -73,6 +73,15 @@ def test_every_pair_is_kept(spark, monkeypatch, room):
         assert rest[own] == pytest.approx(1 - share[own].sum())
 
 
+def test_shards_follow_the_number_of_pairs(spark, monkeypatch):
+    monkeypatch.setattr(nm, "SHARD_PAIRS", 100)
+    df = spark.createDataFrame([(i, f"the x{i}") for i in range(1000)], "doc_id long, text string")
+    model = nm.learn(df, session.job_dir(spark, "test"))
+    sizes = [len(nm.shard_arrays(model.path, name)["next"]) for name in model.pairs.values()]
+    # 1000 successors of "the", an end after each of 1000 words, and "the" after an end
+    assert model.bits == 0 and sum(sizes) == 2001 and max(sizes) < 200
+
+
 @pytest.mark.parametrize("top,n", [(1, 1), (10, 300), (10**6, 1000), (2**40, 50)])
 def test_elias_fano(top, n):
     values = np.sort(np.random.default_rng(n).integers(0, top, n))
