@@ -4,6 +4,10 @@ Strings of ``LENGTH`` bytes start at every byte, too many to sort. Each is known
 strings within it, which equal strings share. First those grams are counted; only text whose gram occurs again goes on.
 Its suffixes are dealt to tasks by sampled splitters over their grams, sorted there in corpus order, and every string that
 was there before is marked. Equal grams never lie on both sides of a boundary between tasks.
+
+A line that very many documents hold would bring all strings around it to one task. Strings with such a common gram are dealt
+by a hash of the whole string instead, and the first place of each that occurs again is kept in shared files, where
+tasks look up whether a string was there before.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +29,8 @@ LENGTH, GRAM = 100, 32
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes of text, and candidate strings, that a task looks at together.
 TEXT_BYTES, TOGETHER = 1 << 20, 1 << 20
+#: A gram with more places than this is common.
+COMMON = 1 << 16
 
 
 def rolling(data: np.ndarray, length: int) -> np.ndarray:
@@ -95,34 +102,115 @@ def _runs(flags: np.ndarray, *same: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.flatnonzero(opens), np.flatnonzero(closes) + 1
 
 
+def _strings(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all strings that start in some runs of places, with the run and place of each."""
+    sizes = end - first
+    run = np.repeat(np.arange(len(first)), sizes)
+    place = np.arange(len(run)) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+    return rolling(data, LENGTH)[place], run, place
+
+
+def _firsts(string: np.ndarray, doc_id: np.ndarray, at: np.ndarray, n: np.ndarray, twice: np.ndarray) -> dict[str, np.ndarray]:
+    """The first place of each string, how often it occurs, and if it is at its first place twice, in rows that share an id."""
+    order = np.lexsort((at, doc_id, string))
+    string, doc_id, at, n, twice = string[order], doc_id[order], at[order], n[order], twice[order].astype(bool)
+    other = string[1:] != string[:-1]
+    new = np.flatnonzero(np.append(True, other))
+    again = np.append(~other & (doc_id[1:] == doc_id[:-1]) & (at[1:] == at[:-1]), False)
+    return {"string": string[new], "doc_id": doc_id[new], "at": at[new], "n": np.add.reduceat(n, new), "twice": (twice | again)[new]}
+
+
+def _string_level(_: int, columns: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    found = _firsts(columns["string"].view(np.uint64), *(columns[c] for c in ("doc_id", "at", "n", "twice")))
+    return {name: values[found["n"] > 1] for name, values in found.items()}
+
+
 def _spans(documents: DataFrame, repeated: DataFrame) -> DataFrame:
     """``doc_id``, ``first``, ``end``: bytes covered by strings that start earlier, in pieces."""
     path = session.job_dir(documents.sparkSession, "llm/repeated_grams")
-    bits = max(0, repeated.count() // SHARD_WORDS).bit_length()
-    names = write_shards(repeated, top_bits("gram", bits), path, lambda _, c: {"grams": np.sort(c["gram"].view(np.uint64))})
+    total, places = repeated.agg(F.count("*"), F.coalesce(F.sum(F.when(F.col("n") > COMMON, F.col("n"))), F.lit(0))).first()
+    bits = max(0, total // SHARD_WORDS).bit_length()
+
+    def gram_level(_: int, columns: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+        order = np.argsort(columns["gram"].view(np.uint64))
+        return {"grams": columns["gram"].view(np.uint64)[order], "common": columns["n"][order] > COMMON}
+
+    names = write_shards(repeated, top_bits("gram", bits), path, gram_level)
+
+    def runs(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Runs of strings whose gram occurs again: gram, text, first place, end, and whether the gram is common."""
+        _, least, inside = smallest_grams(data, starts)
+        text = np.searchsorted(starts, np.arange(len(least)), side="right")
+        first, end = _runs(inside, least, text)
+        again, common = np.zeros(len(first), bool), np.zeros(len(first), bool)
+        for shard, rows in by_shard(least[first], bits):
+            if shard in names:
+                level, wanted = shard_arrays(path, names[shard]), least[first[rows]]
+                place = np.minimum(np.searchsorted(level["grams"], wanted), len(level["grams"]) - 1)
+                again[rows], common[rows] = level["grams"][place] == wanted, level["common"][place]
+        first, end = first[again], end[again]
+        return least[first], text[first] - 1, first, end, common[again]
+
+    def common_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, data, starts in _blocks(batches):
+            _, row, first, end, common = runs(data, starts)
+            if common.any():
+                string, run, place = _strings(data, first[common], end[common])
+                row = row[common][run]
+                found = _firsts(string, np.asarray(block.column("doc_id"))[row], place - starts[row], np.ones(len(row), np.int64), np.zeros(len(row), bool))
+                yield pa.RecordBatch.from_pydict(found | {"string": found["string"].view(np.int64), "twice": found["twice"].astype(np.int32)})
+
+    # a place stands for this many strings at most
+    string_bits = max(0, places * (LENGTH - GRAM + 1) // (4 * SHARD_WORDS)).bit_length()
+    known: dict[int, str] = {}
+    if places:
+        strings = documents.mapInArrow(common_strings, "string long, doc_id long, at long, n long, twice int")
+        known = write_shards(strings, top_bits("string", string_bits), path, _string_level)
+
+    def common_spans(doc_ids: np.ndarray, data: np.ndarray, starts: np.ndarray, row: np.ndarray, first: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+        string, run, place = _strings(data, first, end)
+        row, old = row[run], np.zeros(len(run), bool)
+        for shard, rows in by_shard(string, string_bits):
+            level = shard_arrays(path, known[shard])
+            if len(level["string"]):
+                at = np.minimum(np.searchsorted(level["string"], string[rows]), len(level["string"]) - 1)
+                own = (level["doc_id"][at] == doc_ids[row[rows]]) & (level["at"][at] == (place - starts[row])[rows]) & ~level["twice"][at]
+                old[rows] = (level["string"][at] == string[rows]) & ~own
+        a, b = _runs(old, run)
+        at = (place - starts[row])[a]
+        return pa.RecordBatch.from_pydict({
+            "gram": string[a].view(np.int64),
+            "doc_id": doc_ids[row[a]],
+            "at": at,
+            "end": at + b - a + LENGTH - 1,
+            "bytes": pa.nulls(len(a), pa.binary()),
+        })
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Strings to compare; for those with a common gram the spans that are found already, with their ``end``."""
         for block, data, starts in _blocks(batches):
-            _, least, inside = smallest_grams(data, starts)
-            text = np.searchsorted(starts, np.arange(len(least)), side="right")
-            first, end = _runs(inside, least, text)
-            again = np.zeros(len(first), bool)
-            for shard, rows in by_shard(least[first], bits):
-                if shard in names:
-                    known, wanted = shard_arrays(path, names[shard])["grams"], least[first[rows]]
-                    again[rows] = known[np.minimum(np.searchsorted(known, wanted), len(known) - 1)] == wanted
-            first, end = first[again], end[again]
-            row, raw = text[first] - 1, data.tobytes()
+            gram, row, first, end, common = runs(data, starts)
+            doc_ids, raw = np.asarray(block.column("doc_id")), data.tobytes()
+            if common.any():
+                yield common_spans(doc_ids, data, starts, row[common], first[common], end[common])
+                gram, row, first, end = gram[~common], row[~common], first[~common], end[~common]
             yield pa.RecordBatch.from_pydict({
-                "gram": least[first].view(np.int64),
-                "doc_id": block.column("doc_id").take(pa.array(row)),
+                "gram": gram.view(np.int64),
+                "doc_id": doc_ids[row],
                 "at": first - starts[row],
+                "end": pa.nulls(len(row), pa.int64()),
                 "bytes": pa.array([raw[a : b + LENGTH - 1] for a, b in zip(first.tolist(), end.tolist())], pa.binary()),
             })
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gram, seen = None, np.empty(0, np.uint64)  # strings met so far of the last gram
         for block in text_blocks(batches, "bytes", TOGETHER):
+            if block.column("bytes").null_count:
+                found = block.filter(pc.is_valid(block.column("end")))
+                yield pa.RecordBatch.from_pydict({"doc_id": found.column("doc_id"), "first": found.column("at"), "end": found.column("end")})
+                block = block.filter(pc.is_null(block.column("end")))
+                if not block.num_rows:
+                    continue
             sizes = np.array([len(b.as_buffer()) for b in block.column("bytes")]) - LENGTH + 1
             data = np.frombuffer(b"".join(b.as_py() for b in block.column("bytes")), np.uint8)
             grams, begins = np.asarray(block.column("gram")), np.cumsum(sizes + LENGTH - 1) - sizes - LENGTH + 1
@@ -141,7 +229,7 @@ def _spans(documents: DataFrame, repeated: DataFrame) -> DataFrame:
             at = np.asarray(block.column("at"))[record[a]] + offset[a]
             yield pa.RecordBatch.from_pydict({"doc_id": block.column("doc_id").take(pa.array(record[a])), "first": at, "end": at + b - a + LENGTH - 1})
 
-    suffixes = documents.mapInArrow(candidates, "gram long, doc_id long, at long, bytes binary")
+    suffixes = documents.mapInArrow(candidates, "gram long, doc_id long, at long, end long, bytes binary")
     ordered = suffixes.repartitionByRange("gram").sortWithinPartitions("gram", "doc_id", "at")
     return ordered.mapInArrow(compare, "doc_id long, first long, end long")
 
@@ -156,7 +244,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", "text")
     named = texts.filter("doc_id IS NOT NULL")
     grams = named.mapInArrow(_count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    repeated = stored(grams.filter("n > 1").select("gram"), "repeated_grams")
+    repeated = stored(grams.filter("n > 1"), "repeated_grams")
     spans = _spans(named, repeated).groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

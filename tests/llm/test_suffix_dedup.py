@@ -26,9 +26,10 @@ def check(spark, rows):
     assert got == plain(rows)
 
 
-@pytest.mark.parametrize("together", [1 << 20, 300])
-def test_odd_texts_and_passages(spark, monkeypatch, together):
+@pytest.mark.parametrize("together,common", [(1 << 20, 1 << 16), (300, 1 << 16), (300, 12), (1 << 20, 1)])
+def test_odd_texts_and_passages(spark, monkeypatch, together, common):
     monkeypatch.setattr(suffix_dedup, "TOGETHER", together)
+    monkeypatch.setattr(suffix_dedup, "COMMON", common)
     rng = random.Random(1)
     letters = "abcdefgh é\n"
     make = lambda n: "".join(rng.choices(letters, k=n))
@@ -51,3 +52,23 @@ def test_empty_table_and_missing_ids(spark):
     assert suffix_dedup.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     df = spark.createDataFrame([(None, "x" * 300), (None, "x" * 300)], "doc_id long, text string")
     assert [r["n_bytes"] - len(r["kept"]) for r in suffix_dedup.remove_repeats(df).collect()] == [0, 0]
+
+
+def test_strings_around_a_common_line_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "COMMON", 50)
+    monkeypatch.setattr(suffix_dedup, "SHARD_WORDS", 100)
+    write, files = suffix_dedup.write_shards, []
+    monkeypatch.setattr(suffix_dedup, "write_shards", lambda *args: files.append(write(*args)) or files[-1])
+    rng = random.Random(2)
+    make = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    line = make(60)
+    check(spark, [(i, make(80) + line + make(80)) for i in range(200)])
+    assert len(files[-1]) > 8
+
+
+@pytest.mark.parametrize("common", [1 << 16, 1])
+def test_rows_that_share_an_id(spark, monkeypatch, common):
+    monkeypatch.setattr(suffix_dedup, "COMMON", common)
+    text = "".join(random.Random(3).choices("abcdefgh", k=150))
+    df = spark.createDataFrame([(1, text), (1, text), (2, text), (3, "x" + text)], "doc_id long, text string").repartition(4)
+    assert sorted((r["doc_id"], bytes(r["kept"])) for r in suffix_dedup.remove_repeats(df).collect()) == [(1, b""), (1, b""), (2, b""), (3, b"x")]
