@@ -21,6 +21,8 @@ UNDETERMINED = "und"
 SAMPLE_TEXTS = 1000
 SAMPLE_CHARS = 100
 LEVEL = 5
+#: Bytes compressed at a time. Further into a text its own words help more than the samples, and all languages fit alike.
+PIECE = 1 << 13
 #: Two languages that fit this closely leave a text undecided.
 MIN_MARGIN = 0.002
 #: ASCII bytes other than letters become spaces, letters lower case.
@@ -75,7 +77,8 @@ def identify(documents: DataFrame, samples: dict[str, bytes], whole: bool = Fals
                     scores.append(0.0)
                     continue
                 data = letters(value.as_py())
-                (best, lang), *others = sorted((len(packer.compress(data)), name) for packer, name in zip(packers, names))
+                pieces = [data[at : at + PIECE] for at in range(0, len(data), PIECE)]
+                (best, lang), *others = sorted((sum(len(packer.compress(piece)) for piece in pieces), name) for packer, name in zip(packers, names))
                 langs.append(lang)
                 scores.append(1 - best / others[0][0] if others else 1.0)
             yield result_batch(batch, {"doc_id": batch.column("doc_id"), "lang_pred": pa.array(langs, pa.string()), "score": pa.array(scores, pa.float64())})

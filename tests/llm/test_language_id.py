@@ -1,5 +1,7 @@
 """Language identification on held-out documents and on odd texts."""
 
+import random
+
 from quoteflow.llm import language_id, queries
 
 
@@ -20,3 +22,14 @@ def test_odd_texts(spark):
     got = sorted((r["doc_id"], r["lang_pred"]) for r in language_id.identify(df, samples).collect())
     assert got == [(1, "und"), (2, "und"), (3, "und"), (4, "en"), (5, "de"), (5, "de")]
     assert {r["lang_pred"] for r in language_id.identify(df, {}).collect()} == {"und"}
+
+
+def test_long_texts_are_told_as_clearly_as_short_ones(spark, small_dir):
+    documents = spark.read.parquet(f"{small_dir}/documents.parquet")
+    samples = language_id.learn_samples(documents)
+    words = " ".join(r["text"] for r in documents.filter("lang = 'de'").orderBy("doc_id").collect()).split()
+    rng = random.Random(1)
+    df = spark.createDataFrame([(n, " ".join(rng.choices(words, k=n))) for n in (1000, 500_000)], "doc_id long, text string")
+    short, long = language_id.identify(df, samples).orderBy("doc_id").collect()
+    assert short["lang_pred"] == long["lang_pred"] == "de"
+    assert long["score"] > short["score"] / 2
