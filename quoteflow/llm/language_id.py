@@ -34,9 +34,9 @@ def letters(text: str) -> bytes:
 
 
 def learn_samples(labelled: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS) -> dict[str, bytes]:
-    """Sample text for each value of ``lang``: the starts of about ``texts`` texts, chosen by a hash of ``doc_id``.
+    """Sample text for each value of ``lang``: a snippet of about ``texts`` texts each, chosen by a hash of ``doc_id``.
 
-    That bounds what the driver gathers, however many documents there are. Rows without text or language are not used.
+    So is the place of the snippet, since many texts may open with the same lines. That bounds what the driver gathers, however many documents there are. Rows without text or language are not used.
     """
     usable = labelled.filter("lang IS NOT NULL AND length(text) > 0")
     counts = {row["lang"]: row["count"] for row in usable.groupBy("lang").count().collect()}
@@ -44,7 +44,9 @@ def learn_samples(labelled: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = S
         return {}
     rates = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, texts / n))))
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    rows = usable.filter(drawn < rates[F.col("lang")]).select("lang", "doc_id", F.substring("text", 1, chars).alias("text")).collect()
+    start = F.pmod(F.xxhash64("doc_id", F.lit("start")), F.greatest(F.length("text") - chars, F.lit(0)) + 1) + 1
+    snippet = F.substring("text", start.cast("int"), F.lit(chars)).alias("text")
+    rows = usable.filter(drawn < rates[F.col("lang")]).select("lang", "doc_id", snippet).collect()
     samples: dict[str, list[str]] = {}
     for row in sorted(rows):
         samples.setdefault(row["lang"], []).append(row["text"])

@@ -33,3 +33,11 @@ def test_long_texts_are_told_as_clearly_as_short_ones(spark, small_dir):
     short, long = language_id.identify(df, samples).orderBy("doc_id").collect()
     assert short["lang_pred"] == long["lang_pred"] == "de"
     assert long["score"] > short["score"] / 2
+
+
+def test_samples_are_not_only_the_line_that_all_texts_open_with(spark):
+    line = "all rights reserved by the owners of this site " * 3
+    rows = [(i, line + text * 20, lang) for i in range(40) for text, lang in (("the cat and the dog ", "en"), ("der Hund und die Katze ", "de"))]
+    samples = language_id.learn_samples(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert samples["de"].count(b"hund") > 40 and samples["en"].count(b"dog") > 40
+    assert all(len(s) <= 40 * 101 for s in samples.values())
