@@ -21,7 +21,7 @@ from quoteflow.schema import BAR_FIELDS
 RUN_KEY = ("run_at", "symbol", "datetime")
 
 # Arrival order and copy identity of the two sources' bars.
-PAYLOAD_ORDER = ("chunk", "bar_pos", "payload_id")
+PAYLOAD_ORDER = ("chunk", "payload_id", "bar_pos")
 PAYLOAD_COPY = ("payload_id", "bar_pos")
 FEED_ORDER = ("file_id", "line_no")
 FEED_COPY = ("file_id", "line_no")
@@ -109,7 +109,7 @@ def newest_first(batch: DataFrame) -> DataFrame:
     offsets = per_date.withColumn("__offset", F.coalesce(F.sum("__n").over(order), F.lit(0)))
     within = Window.partitionBy("datetime").orderBy("symbol")
     numbered = batch.withColumn("__pos", F.row_number().over(within))
-    joined = numbered.join(F.broadcast(offsets.select("datetime", "__offset")), numbered["datetime"].eqNullSafe(offsets["datetime"]))
+    joined = numbered.join(offsets.select("datetime", "__offset"), numbered["datetime"].eqNullSafe(offsets["datetime"]))
     return joined.select(
         (F.col("__offset") + F.col("__pos")).cast("int").alias("row_pos"),
         "symbol",

@@ -17,28 +17,26 @@ from quoteflow.plans import extract as X
 from quoteflow.plans.inputs import Inputs
 from quoteflow.plans.load import Source, open_warehouse, reject_rows, typed_rows
 from quoteflow.schema import BAR_FIELDS
+from quoteflow.session import written
 from quoteflow.sinks.tables import Warehouse
-from quoteflow.sources.payloads import parse_payloads, payload_rejects
+from quoteflow.sources.payloads import flatten_payloads, parse_payloads, payload_rejects
 
 BATCH_COLUMNS = ("extracted_at", "quote_key", "symbol", *BAR_FIELDS, "company", "sector", "industry")
 
 
-def _quarantine_payloads(spark: SparkSession, payloads: DataFrame, name: str) -> Warehouse:
-    wh = Warehouse.fresh(spark, name)
-    wh.ensure_tables()
-    wh.write_payload_rejects(payload_rejects(parse_payloads(payloads)))
-    return wh
-
-
 def extract_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed, stamped, deduplicated and enriched bars of every run of the quote responses.
 
-    Unusable responses and entries are quarantined with their reason first; the watchlist is
-    checked against the company master before enriching.
+    The watchlist is checked against the company master first. Responses are parsed once and written; the quarantine
+    of unusable ones and entries, with their reason, and the batch both read that.
     """
     inp = Inputs(spark, tables_dir)
-    _quarantine_payloads(spark, inp.payloads, "extract_batch")
-    batch = X.payload_batch(inp.payloads, inp.master, inp.watchlist)
+    dim, rows = X.watched_dimension(inp.master, inp.watchlist)
+    parsed = written(parse_payloads(inp.payloads).drop("landed_at"), "parsed_payloads")
+    wh = Warehouse.fresh(spark, "extract_batch")
+    wh.ensure_tables()
+    wh.write_payload_rejects(payload_rejects(parsed))
+    batch = B.keyed(B.enrich(B.survivors(flatten_payloads(parsed, dedupe=False), B.PAYLOAD_ORDER), dim, rows))
     return batch.select(*BATCH_COLUMNS, "chunk", "bar_pos")
 
 

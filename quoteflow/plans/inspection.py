@@ -15,7 +15,6 @@ from quoteflow.plans.inputs import Inputs
 from quoteflow.sinks.tables import Warehouse
 from quoteflow.sources import companies as C
 from quoteflow.sources import payloads as P
-from quoteflow.sources import quote_service
 from quoteflow.sources.feed import feed_lines
 from quoteflow.sources.rules import read_rules as rules_of
 
@@ -208,11 +207,3 @@ judged AS (
 SELECT source, CAST(unit_id AS BIGINT) AS unit_id, run_at, landed_at, newer_run_at
 FROM judged WHERE newer_run_at > run_at
 """
-
-
-def fetch_quotes_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Send all recorded requests again, answered by the recorded replies: what lands, and what fails after how many tries."""
-    replies = Inputs(spark, tables_dir).replies
-    first = F.min_by(F.struct("run_at", "chunk", "symbols"), "attempt").alias("first")
-    requests = replies.groupBy("request_id").agg(first).select("request_id", "first.*")
-    return quote_service.fetch_quotes(requests, quote_service.recorded_service(replies), pause_s=0)

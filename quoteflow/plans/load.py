@@ -9,15 +9,19 @@ only then drops the runs' staging and records the last applied run.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quoteflow.functions.text import quote_key
+from quoteflow.operators.bars import FEED_COPY, FEED_ORDER, PAYLOAD_COPY, PAYLOAD_ORDER, RUN_KEY, resolve_bars
 from quoteflow.operators.upsert import newest_per_key
+from quoteflow.plans.extract import classified_bars, feed_bars, payload_bars
 from quoteflow.schema import BAR_FIELDS, HISTORY_COLUMNS
+from quoteflow.session import written
 from quoteflow.sinks.tables import Warehouse
 
 
@@ -60,24 +64,60 @@ def open_warehouse(wh: Warehouse, seed: DataFrame | None) -> Warehouse:
     return wh
 
 
+@dataclass(frozen=True)
+class Landing:
+    """How a stream's rows become bars: the bars' order of arrival, what tells copies apart, and the columns naming their place."""
+
+    name: str
+    raw: Callable[[DataFrame], DataFrame]
+    order: Sequence[str]
+    copy: Sequence[str]
+    unit: str
+    position: str
+    chunk: str | None = None
+
+
+PAYLOADS = Landing("payload", payload_bars, PAYLOAD_ORDER, PAYLOAD_COPY, "payload_id", "bar_pos", "chunk")
+FEED = Landing("feed", feed_bars, FEED_ORDER, FEED_COPY, "file_id", "line_no")
+
+
 def landed_rows(src: Source, order: Sequence[str]) -> DataFrame:
-    """The bar that stands for each key in a part of a run, its place in the run and why it doesn't load, if so."""
+    """The bar that stands for each key in what has landed of a run, with its place, its text and why it doesn't load, if so."""
     c = src.bars.where((F.col("key_rank") == 1) & F.col("quote_key").isNotNull() & F.col("trade_date").isNotNull())
     keys = ("quote_key", "trade_date", "extracted_at")
     # texts of bars that don't load may be wider than their columns
     fields = [F.col(f) if f in keys else F.when(F.col("reason").isNull(), F.col(f)).alias(f) for f in HISTORY_COLUMNS]
-    return c.select(*fields, F.array(*(F.col(o).cast("bigint") for o in order)).alias("arrival"), "reason")
+    return c.select(
+        *fields, F.lit(src.name).alias("source"), F.array(*(F.col(o).cast("bigint") for o in order)).alias("arrival"),
+        F.array("symbol", *(f"raw_{f}" for f in BAR_FIELDS)).alias("raw"), "reason",
+    )
 
 
-def load_landed(wh: Warehouse, src: Source, order: Sequence[str], batch_id: int) -> None:
-    """Apply a stream's micro-batch of classified bars; its rejects are kept per micro-batch."""
-    bars = src.bars.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        kept = replace(src, bars=bars)
-        wh.write_batch_rejects(reject_rows(kept), batch_id)
-        wh.publish_landed(landed_rows(kept, order))
-    finally:
-        bars.unpersist()
+def load_landed(wh: Warehouse, landing: Landing, rows: DataFrame, dim: DataFrame, dim_rows: int | None) -> None:
+    """Apply a stream's micro-batch to the history and to the rejects of its runs.
+
+    Every distinct bar of a run is in the history table, if it stands for its key, or else among the rejects. So those of
+    the micro-batch's keys are taken back from there and judged together with the new ones. Rejects are written
+    first: a micro-batch that is cut off and replayed finds all bars again.
+    """
+    run, order = ("run_at", "symbol", *BAR_FIELDS), landing.order
+    fresh = written(resolve_bars(landing.raw(rows), order, landing.copy).select(*run, *order), "landed_bars")
+    keys = fresh.select(*(F.col(c).alias(f"key_{c}") for c in RUN_KEY)).distinct()
+    touched = [F.col(c).eqNullSafe(F.col(f"key_{c}")) for c in RUN_KEY]
+    runs = fresh.select("run_at").distinct()
+    rejected = written(wh.read_rejects().where(F.col("source") == landing.name).join(runs, "run_at", "left_semi"), "landed_rejects")
+    places = {landing.unit: "unit_id", landing.position: "position"} | ({landing.chunk: "chunk"} if landing.chunk else {})
+    stored = wh.landed(fresh.select(quote_key(F.col("symbol"), F.col("datetime")).alias("quote_key"), F.col("run_at").alias("extracted_at")), landing.name)
+    known = [
+        rejected.join(keys, touched, "left_semi").select(*run, *(F.col(places[o]).alias(o) for o in order)),
+        stored.select(F.col("extracted_at").alias("run_at"), *(F.col("raw")[i].alias(c) for i, c in enumerate(run[1:])), *(F.col("arrival")[i].alias(o) for i, o in enumerate(order))),
+    ]
+    # written, since resolving reads them twice
+    bars = resolve_bars(written(reduce(DataFrame.unionByName, known, fresh), "landed_together"), order, landing.copy)
+    judged = Source(written(classified_bars(bars, dim, dim_rows), "landed_judged"), landing.name, landing.unit, landing.position, landing.chunk)
+    others = rejected.join(keys, touched, "left_anti")
+    wh.write_rejects(reject_rows(judged).unionByName(others), runs.withColumn("source", F.lit(landing.name)))
+    wh.publish_landed(landed_rows(judged, order))
 
 
 def load(wh: Warehouse, sources: list[Source], job: str) -> None:
@@ -91,7 +131,9 @@ def load(wh: Warehouse, sources: list[Source], job: str) -> None:
     for bars in own:
         bars.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        wh.write_rejects(reduce(DataFrame.unionByName, map(reject_rows, sources)))
+        # written by a job of its own, which also fills the cache: a union that reads a cache twice before it is filled may hang
+        held = [written(s.bars.select("run_at", F.lit(s.name).alias("source")).distinct(), "loaded_runs") for s in sources]
+        wh.write_rejects(reduce(DataFrame.unionByName, map(reject_rows, sources)), reduce(DataFrame.unionByName, held))
         typed = reduce(DataFrame.unionByName, (typed_rows(s.bars) for s in sources))
         wh.stage(typed)
         runs = typed.select(F.col("extracted_at").alias("run_at")).distinct()

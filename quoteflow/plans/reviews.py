@@ -67,7 +67,7 @@ def review_alerts(batch: DataFrame, bands: DataFrame, history: DataFrame) -> Dat
     latest = BD.latest_dates(batch).select("run_at", "latest_date")
     then = BD.latest_day_bars(batch, latest).select("run_at", "symbol", BD.as_double(F.col("close")).alias("close"))
     # a key is a symbol and ten characters of date
-    day = F.to_date(F.expr("right(quote_key, 10)"))
+    day = F.try_to_date(F.expr("right(quote_key, 10)"), "yyyy-MM-dd")
     finals = history.where(F.col("trade_date").isNotNull()).select(
         F.expr("left(quote_key, length(quote_key) - 10)").alias("symbol"), day.alias("latest_date"), F.col("close").alias("final_close")
     )

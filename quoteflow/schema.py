@@ -92,8 +92,9 @@ HISTORY_COLUMNS = tuple(f.name for f in HISTORY.fields)
 # Declared text widths of the history table; longer values are rejected before loading.
 MAX_LENGTHS = {"symbol": 50, "company": 300, "sector": 50, "industry": 100}
 
-# The JSON shape of one symbol entry of a quote response, as read from a variant.
-ENTRY_TYPE = "struct<values: array<struct<datetime: string, open: string, high: string, low: string, close: string, volume: string>>>"
+# The JSON shape of one bar and of one symbol entry of a quote response.
+BAR_TYPE = "struct<datetime: string, open: string, high: string, low: string, close: string, volume: string>"
+ENTRY_TYPE = f"struct<values: array<{BAR_TYPE}>>"
 
 # Partition column of the stored history: the yyyy-MM month of the date that ends the key.
 KEY_MONTH = "key_month"

@@ -9,16 +9,18 @@ alone, so a key can never move between partitions, and an upsert is complete whe
 months of the keys it stages:
 
 1. stage the typed batch, one partition per run (staging again replaces the run's partition);
-2. merge the staged rows with just those months of history into a merge folder of its own;
-3. publish the merge with dynamic partition overwrite, leaving every other month as it was;
-4. remove the merge folder and the runs' staging only after publishing succeeds.
+2. merge the staged rows with just those months of history into a new, numbered folder;
+3. point the history's partitions of these months to that folder, leaving every other month as it was;
+4. remove the runs' staging.
 
-A complete merge folder that is still there was cut off in step 3 or 4. :meth:`Warehouse.recover`
-publishes it again, which happens whenever the tables are opened and before every publish.
-Publishing assumes one writer at a time.
+Each month is written once, and readers of the old files are not disturbed. A complete folder that the history doesn't
+read yet was cut off in step 3. :meth:`Warehouse.recover` finishes it, which happens whenever the tables are opened and
+before every publish. A catalog that has never seen the tables learns from the folders where each month lies.
+Publishing assumes one writer at a time. Files that a publish replaced go with the next but one of the same
+:class:`Warehouse`; those of earlier processes stay and are listed by :meth:`Warehouse.replaced_months`.
 
 Streams see a run in parts, so the bar that stands for a key in a run may still change. For them the
-history table also keeps the bars that do not stand at present, at most one per key and run;
+history table also keeps the bars that do not stand at present, at most one per key and run, with their raw text;
 ``standing`` tells which row is the key's history. Readers of :meth:`Warehouse.read_history` see only those.
 """
 
@@ -40,7 +42,7 @@ HISTORY_DDL = (
     "low DECIMAL(10,2), close DECIMAL(10,2), volume INT, extracted_at TIMESTAMP_NTZ"
 )
 REJECTS_DDL = (
-    "source STRING, unit_id BIGINT, chunk INT, position INT, symbol STRING, datetime STRING, "
+    "unit_id BIGINT, chunk INT, position INT, symbol STRING, datetime STRING, "
     "open STRING, high STRING, low STRING, close STRING, volume STRING, reason STRING, "
     "run_at TIMESTAMP_NTZ"
 )
@@ -53,8 +55,9 @@ ALERTS_DDL = (
     "close DOUBLE, min_price DOUBLE, max_price DOUBLE"
 )
 PAYLOAD_REJECTS_DDL = "payload_id BIGINT, run_at TIMESTAMP_NTZ, symbol STRING, reason STRING"
-# Of bars that a stream has applied: their place in the run, and why they don't load, if so.
-LANDED_DDL = "arrival ARRAY<BIGINT>, reason STRING, standing BOOLEAN"
+# Of bars that a stream has applied: where they come from, their place in the run, their symbol and fields as text,
+# and why they don't load, if so. Rows that a batch load wrote have an empty place, those from before any load none.
+LANDED_DDL = "source STRING, arrival ARRAY<BIGINT>, raw ARRAY<STRING>, reason STRING, standing BOOLEAN"
 BREACHES_DDL = (
     "run_at TIMESTAMP_NTZ, symbol STRING, status STRING, close DOUBLE, min_price DOUBLE, "
     "max_price DOUBLE"
@@ -88,9 +91,11 @@ def fs_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _standing(rows: DataFrame) -> DataFrame:
-    """Typed rows as the history table stores them."""
-    landed = {"arrival": F.lit(None).cast("array<bigint>"), "reason": F.lit(None).cast("string"), "standing": F.lit(True)}
+def _standing(rows: DataFrame, loaded: bool) -> DataFrame:
+    """Typed rows as the history table stores them; ``loaded`` if a run wrote them."""
+    place = F.array().cast("array<bigint>") if loaded else F.lit(None).cast("array<bigint>")
+    empty = {"source": "string", "raw": "array<string>", "reason": "string"}
+    landed = {"arrival": place, "standing": F.lit(True)} | {name: F.lit(None).cast(kind) for name, kind in empty.items()}
     return rows.select(*HISTORY_COLUMNS).withColumns(landed | {KEY_MONTH: key_month(F.col("quote_key"))})
 
 
@@ -109,6 +114,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.ns = namespace
+        self._made: dict[str, str] = {}
+        self._unread: list[str] = []
 
     # table names
     @property
@@ -145,66 +152,53 @@ class Warehouse:
 
     def ensure_tables(self) -> None:
         """Create the namespace and all tables if absent; existing tables are left untouched."""
-        s = self.spark
-        s.sql(f"CREATE SCHEMA IF NOT EXISTS {self.ns} LOCATION '{self.root}'")
-        s.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.history} ({HISTORY_DDL}, {LANDED_DDL}, {KEY_MONTH} STRING) "
-            f"USING parquet PARTITIONED BY ({KEY_MONTH}) LOCATION '{self.root}/history'"
-        )
-        s.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.staging} ({HISTORY_DDL}, run_part STRING) "
-            f"USING parquet PARTITIONED BY (run_part) LOCATION '{self.root}/staging'"
-        )
-        s.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.rejects} ({REJECTS_DDL}, run_part STRING) "
-            f"USING parquet PARTITIONED BY (run_part) LOCATION '{self.root}/rejects'"
-        )
-        s.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.outbox} ({OUTBOX_DDL}, run_part STRING) "
-            f"USING parquet PARTITIONED BY (run_part) LOCATION '{self.root}/outbox'"
-        )
-        s.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.payload_rejects} ({PAYLOAD_REJECTS_DDL}, "
-            f"run_part STRING) USING parquet PARTITIONED BY (run_part) "
-            f"LOCATION '{self.root}/payload_rejects'"
-        )
-        s.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.breaches} ({BREACHES_DDL}, run_part STRING) "
-            f"USING parquet PARTITIONED BY (run_part) LOCATION '{self.root}/breaches'"
-        )
-        s.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.alerts} ({ALERTS_DDL}, run_part STRING) "
-            f"USING parquet PARTITIONED BY (run_part) LOCATION '{self.root}/alerts'"
-        )
-        s.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.progress} (job STRING, last_run TIMESTAMP_NTZ, "
-            f"runs BIGINT) USING parquet LOCATION '{self.root}/progress'"
-        )
-        self.recover()
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.ns} LOCATION '{self.root}'")
+        run = "run_part STRING"
+        known = self._create(self.history, f"{HISTORY_DDL}, {LANDED_DDL}", f"{KEY_MONTH} STRING", "history")
+        self._create(self.staging, HISTORY_DDL, run, "staging")
+        self._create(self.rejects, REJECTS_DDL, f"{run}, source STRING", "rejects")
+        self._create(self.outbox, OUTBOX_DDL, run, "outbox")
+        self._create(self.payload_rejects, PAYLOAD_REJECTS_DDL, run, "payload_rejects")
+        self._create(self.breaches, BREACHES_DDL, run, "breaches")
+        self._create(self.alerts, ALERTS_DDL, run, "alerts")
+        self._create(self.progress, "job STRING, last_run TIMESTAMP_NTZ, runs BIGINT", "", "progress")
+        self.recover(every=not known)
+
+    def _create(self, table: str, columns: str, parts: str, folder: str) -> bool:
+        """Create a table if absent; whether the catalog knew it. One that is new to it finds the partitions stored before."""
+        known, path = self.spark.catalog.tableExists(table), f"{self.root}/{folder}"
+        stored = bool(parts) and not known and fs_exists(self.spark, path)
+        split = f"PARTITIONED BY ({', '.join(part.split()[0] for part in parts.split(', '))})" if parts else ""
+        listed = f"{columns}, {parts}" if parts else columns
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({listed}) USING parquet {split} LOCATION '{path}'")
+        if stored:
+            self.spark.catalog.recoverPartitions(table)
+        return known
 
     # reads
     def read_history(self) -> DataFrame:
         self.spark.catalog.refreshTable(self.history)
         return self.spark.table(self.history).where("standing").select(*HISTORY_COLUMNS)
 
+    def _rows(self, table: str, run: str) -> DataFrame:
+        """The rows of a table with one partition per run; a row without a run only says that the run has none."""
+        self.spark.catalog.refreshTable(table)
+        return self.spark.table(table).where(F.col(run).isNotNull())
+
     def read_staging(self, runs: DataFrame | None = None) -> DataFrame:
-        self.spark.catalog.refreshTable(self.staging)
-        staged = self.spark.table(self.staging)
+        staged = self._rows(self.staging, "extracted_at")
         if runs is not None:
             staged = staged.join(runs.select(run_partition(F.col("run_at")).alias("run_part")), "run_part", "left_semi")
         return staged
 
     def read_rejects(self) -> DataFrame:
-        self.spark.catalog.refreshTable(self.rejects)
-        return self.spark.table(self.rejects).drop("run_part")
+        return self._rows(self.rejects, "run_at").drop("run_part")
 
     def read_outbox(self) -> DataFrame:
-        self.spark.catalog.refreshTable(self.outbox)
-        return self.spark.table(self.outbox).drop("run_part")
+        return self._rows(self.outbox, "run_id").drop("run_part")
 
     def read_breaches(self) -> DataFrame:
-        self.spark.catalog.refreshTable(self.breaches)
-        return self.spark.table(self.breaches).drop("run_part")
+        return self._rows(self.breaches, "run_at").drop("run_part")
 
     # writes
     def _overwrite_partitions(self, df: DataFrame, table: str) -> None:
@@ -230,29 +224,21 @@ class Warehouse:
     def _overwrite_runs(self, rows: DataFrame, run_at: str, table: str, runs: DataFrame | None = None) -> None:
         """Write rows into one partition per run, replacing what the runs had.
 
-        ``runs`` (a ``run_at`` column) also names runs that may have no rows now, whose old ones go.
+        ``runs`` (``run_at`` and other partition columns) also names runs that may have no rows now, whose old ones go.
         Adaptive execution splits large runs over several tasks and writes small ones together.
         """
-        if runs is not None:
-            self._empty_runs(table, runs)
         rows = rows.withColumn("run_part", run_partition(F.col(run_at)))
+        if runs is not None:
+            parts = runs.withColumn("run_part", run_partition(F.col("run_at"))).drop("run_at").distinct()
+            rows = rows.unionByName(parts, allowMissingColumns=True)
         self._overwrite_partitions(rows.hint("rebalance", "run_part"), table)
 
-    def _empty_runs(self, table: str, runs: DataFrame) -> None:
-        self.spark.catalog.refreshTable(table)
-        stored = self.spark.table(table)
-        parts = runs.select(run_partition(F.col("run_at")).alias("run_part"))
-        held = stored.select("run_part").distinct().join(parts, "run_part", "left_semi").collect()
-        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in stored.schema.fields if f.name != "run_part")
-        for row in held:
-            self.spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (run_part = '{row.run_part}') SELECT {nothing} WHERE false")
-
     def import_history(self, rows: DataFrame) -> None:
         """Fill an empty history table from existing typed rows (one per key)."""
         self.spark.catalog.refreshTable(self.history)
         if self.spark.table(self.history).limit(1).count():
             return
-        self._overwrite_partitions(_standing(rows).hint("rebalance", KEY_MONTH), self.history)
+        self._overwrite_partitions(_standing(rows, loaded=False).hint("rebalance", KEY_MONTH), self.history)
 
     def stage(self, typed: DataFrame, runs: DataFrame | None = None) -> None:
         """Write typed rows to staging, one partition per run; a run staged again is replaced."""
@@ -267,84 +253,119 @@ class Warehouse:
         """Upsert ``batch`` (typed rows, at most one per quote_key) into history.
 
         Only the months of the batch's keys are read and rewritten; a staged key replaces the
-        stored row whole, new keys are added, and all other rows stay as they were. ``staged``
-        holds the same keys as the batch, where they can be read with less work.
+        stored row whole, new keys are added, and all other rows stay as they were. ``staged`` holds the keys
+        to replace, where they can be read with less work; keys that the batch lacks go.
         """
         self.recover()
         keys = (batch if staged is None else staged).select("quote_key")
-        current = self._stored_months(keys)
-        if current is not None:
-            kept = current.join(keys, "quote_key", "left_anti")
-            self._publish_months(kept.unionByName(_standing(batch)))
+        months = self._months(keys)
+        if months:
+            kept = self.read_history_partitions(months).join(keys, "quote_key", "left_anti")
+            self._publish_months(kept.unionByName(_standing(batch, loaded=True)), months)
+
+    def landed(self, bars: DataFrame, source: str) -> DataFrame:
+        """What the history holds of the keys and runs of ``bars`` from streams of ``source``."""
+        wanted = bars.select("quote_key", "extracted_at").distinct()
+        stored = self.read_history_partitions(self._months(wanted))
+        return stored.where((F.col("source") == source) & F.col("raw").isNotNull()).join(wanted, ["quote_key", "extracted_at"], "left_semi")
 
     def publish_landed(self, bars: DataFrame) -> None:
         """Apply bars of runs that are still landing, in any order and any number of times.
 
-        ``bars`` has the history columns, ``arrival`` (the bar's place in its run) and ``reason``
-        (null if it loads). In each run the bar that arrived first stands for its key, whether it
-        loads or not; of those that load, the newest run's is the key's history.
+        ``bars`` has the history columns, ``source``, ``arrival`` (the bar's place in its run), ``raw`` and ``reason``
+        (null if it loads). In each run of a source the bar that arrived first stands for its key, whether it loads or
+        not; of those that load, the newest run's is the key's history. Rows from before any load give way to all.
         """
         self.recover()
-        stored = self._stored_months(bars.select("quote_key"))
-        if stored is None:
+        months = self._months(bars)
+        if not months:
             return
+        stored = self.read_history_partitions(months)
         fresh = bars.withColumn("standing", F.lit(False)).withColumn(KEY_MONTH, key_month(F.col("quote_key")))
         both = stored.unionByName(fresh.select(*stored.columns))
         place = F.coalesce("arrival", F.array().cast("array<bigint>"))
-        firsts = both.groupBy("quote_key", "extracted_at").agg(F.min_by(F.struct(*stored.columns), place).alias("bar")).select("bar.*")
-        runs = Window.partitionBy("quote_key").orderBy(F.col("reason").isNotNull(), F.col("extracted_at").desc_nulls_last())
-        newest = F.row_number().over(runs) == 1
-        self._publish_months(firsts.withColumn("standing", newest & F.col("reason").isNull()))
-
-    def _stored_months(self, keys: DataFrame) -> DataFrame | None:
-        """All rows of the months that ``keys`` lie in; None without keys."""
-        months = [r[0] for r in keys.select(key_month(F.col("quote_key"))).distinct().collect()]
-        return self.read_history_partitions(months) if months else None
-
-    def _publish_months(self, merged: DataFrame) -> None:
-        merge_dir = f"{self.root}/_merge/{uuid.uuid4().hex}"
-        merged.hint("rebalance", KEY_MONTH).write.partitionBy(KEY_MONTH).parquet(merge_dir)
+        firsts = both.groupBy("quote_key", "extracted_at", "source").agg(F.min_by(F.struct(*stored.columns), place).alias("bar")).select("bar.*")
+        order = [F.col("reason").isNotNull(), F.col("arrival").isNull(), F.col("extracted_at").desc_nulls_last(), F.col("source")]
+        newest = F.row_number().over(Window.partitionBy("quote_key").orderBy(*order)) == 1
+        self._publish_months(firsts.withColumn("standing", newest & F.col("reason").isNull()), months)
+
+    def _months(self, keys: DataFrame) -> list[str]:
+        return [r[0] for r in keys.select(key_month(F.col("quote_key"))).distinct().collect()]
+
+    def _published(self) -> list[str]:
+        """The folders of all publishes, oldest first."""
+        fs, folder = _fs(self.spark, f"{self.root}/published")
+        return sorted(s.getPath().toString() for s in (fs.listStatus(folder) if fs.exists(folder) else ()))
+
+    def _publish_months(self, merged: DataFrame, months: list[str]) -> None:
+        """Write the whole content of ``months`` into a new folder, then let the history read them from there."""
+        earlier = self._published()
+        merge_dir = f"{self.root}/published/{int(earlier[-1].rsplit('/', 1)[1]) + 1 if earlier else 0:010d}"
+        for month in months:  # one that has lost all its rows gets an empty folder
+            fs, folder = _fs(self.spark, f"{merge_dir}/{KEY_MONTH}={month}")
+            fs.mkdirs(folder)
+        merged.hint("rebalance", KEY_MONTH).write.mode("append").partitionBy(KEY_MONTH).parquet(merge_dir)
         self._publish_merge(merge_dir)
-        fs_delete(self.spark, merge_dir)
+        for folder in self._unread:
+            fs_delete(self.spark, folder)
+        self._unread = [self._made[month] for month in months if month in self._made]
+        self._made |= {month: f"{merge_dir}/{KEY_MONTH}={month}" for month in months}
 
     def _publish_merge(self, merge_dir: str) -> None:
-        schema = self.spark.table(self.history).schema
-        self._overwrite_partitions(self.spark.read.schema(schema).parquet(merge_dir), self.history)
-
-    def recover(self) -> None:
-        """Publish again what was merged in full but perhaps not published, and mark it as done."""
-        fs, folder = _fs(self.spark, f"{self.root}/_merge")
-        for status in fs.listStatus(folder) if fs.exists(folder) else ():
-            merge_dir = status.getPath().toString()
-            if fs_exists(self.spark, f"{merge_dir}/_SUCCESS") and not fs_exists(self.spark, f"{merge_dir}/_PUBLISHED"):
-                self._publish_merge(merge_dir)
-                fs.create(_fs(self.spark, f"{merge_dir}/_PUBLISHED")[1]).close()
+        fs, folder = _fs(self.spark, merge_dir)
+        found = [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()]
+        known = {r[0] for r in self.spark.sql(f"SHOW PARTITIONS {self.history}").collect()}
+        places = {name: f"PARTITION ({KEY_MONTH} = '{name.split('=')[1]}')" for name in found}
+        new = " ".join(f"{place} LOCATION '{merge_dir}/{name}'" for name, place in places.items() if name not in known)
+        if new:
+            self.spark.sql(f"ALTER TABLE {self.history} ADD {new}")
+        for name in known.intersection(places):
+            self.spark.sql(f"ALTER TABLE {self.history} {places[name]} SET LOCATION '{merge_dir}/{name}'")
+        fs.create(_fs(self.spark, f"{merge_dir}/_PUBLISHED")[1]).close()
+        self.spark.catalog.refreshTable(self.history)
+
+    def recover(self, every: bool = False) -> None:
+        """Let the history read what was merged in full but not published; with ``every``, what was ever published."""
+        waiting = []
+        for merge_dir in reversed(self._published()):
+            if not every and fs_exists(self.spark, f"{merge_dir}/_PUBLISHED"):
+                break
+            if fs_exists(self.spark, f"{merge_dir}/_SUCCESS"):
+                waiting.append(merge_dir)
+        for merge_dir in reversed(waiting):
+            self._publish_merge(merge_dir)
+
+    def replaced_months(self) -> list[str]:
+        """Folders with months of the history that later publishes have replaced, free to be removed."""
+        newest: dict[str, str] = {}
+        replaced = []
+        for merge_dir in [f"{self.root}/history", *self._published()]:
+            if merge_dir.endswith("/history") or fs_exists(self.spark, f"{merge_dir}/_PUBLISHED"):
+                fs, folder = _fs(self.spark, merge_dir)
+                for status in fs.listStatus(folder) if fs.exists(folder) else ():
+                    if status.isDirectory():
+                        path, month = status.getPath().toString(), status.getPath().getName()
+                        replaced += [newest[month]] if month in newest else []
+                        newest[month] = path
+        return replaced
 
     def read_history_partitions(self, months: list[str]) -> DataFrame:
         self.spark.catalog.refreshTable(self.history)
         return self.spark.table(self.history).where(F.col(KEY_MONTH).isin(months))
 
-    def write_rejects(self, rejects: DataFrame) -> None:
-        """Quarantine rejected bars, one partition per run; a run written again is replaced."""
-        self._overwrite_runs(rejects, "run_at", self.rejects)
-
-    def write_batch_rejects(self, rejects: DataFrame, batch_id: int) -> None:
-        """Quarantine the rejects of one stream micro-batch; a replayed batch replaces its own."""
-        rejects.write.mode("overwrite").parquet(f"{self.root}/stream_rejects/batch={batch_id}")
+    def write_rejects(self, rejects: DataFrame, runs: DataFrame | None = None) -> None:
+        """Quarantine rejected bars, one partition per run and source; one written again is replaced.
 
-    def read_batch_rejects(self) -> DataFrame:
-        """Rejects of every stream micro-batch written so far."""
-        return self.spark.read.schema(f"{REJECTS_DDL}, batch BIGINT").parquet(
-            f"{self.root}/stream_rejects"
-        )
+        ``runs`` (``run_at``, ``source``) also names those that may have no rejects now.
+        """
+        self._overwrite_runs(rejects, "run_at", self.rejects, runs)
 
     def write_payload_rejects(self, rejects: DataFrame) -> None:
         """Quarantine unusable responses and entries, one partition per run."""
         self._overwrite_runs(rejects, "run_at", self.payload_rejects)
 
     def read_payload_rejects(self) -> DataFrame:
-        self.spark.catalog.refreshTable(self.payload_rejects)
-        return self.spark.table(self.payload_rejects).drop("run_part")
+        return self._rows(self.payload_rejects, "run_at").drop("run_part")
 
     def write_outbox(self, messages: DataFrame, runs: DataFrame) -> None:
         """Write the addressed messages of ``runs``, one partition per run; other runs stay."""
@@ -355,8 +376,7 @@ class Warehouse:
         self._overwrite_runs(rows, "run_at", self.alerts, runs)
 
     def read_alerts(self) -> DataFrame:
-        self.spark.catalog.refreshTable(self.alerts)
-        return self.spark.table(self.alerts).drop("run_part")
+        return self._rows(self.alerts, "run_at").drop("run_part")
 
     def write_breaches(self, rows: DataFrame, runs: DataFrame) -> None:
         """Write the band breaches of ``runs``, one partition per run; other runs stay."""

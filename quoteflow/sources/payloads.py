@@ -1,17 +1,13 @@
 """Landed quote responses: parsing, classification, quarantine and flattening.
 
 A response body is one JSON object keyed by symbol; each entry normally holds ``values``, an array
-of bars whose six fields are text. Bodies are parsed once into a variant, then each top-level
-value is read as an entry struct: a value that is not an object reads as null, an object without
-an array ``values`` reads with null ``values``. This tells apart the three kinds of bad input:
+of bars whose six fields are text. One rule holds for bodies of any size: of a key or field that is
+repeated the last value counts, and nothing may follow the object. Bad input is told apart as:
 
 * ``not_json``: the body is not a JSON object (truncated text included);
 * ``not_keyed_by_symbol``: some top-level value is not an object, as in a whole-response error;
 * ``no_values``: an entry of a usable response without a ``values`` array.
 
-A variant ends at 128 MB, and at 16 MB for a single text. Larger bodies that it can't hold are read as a map of
-entry texts instead, with the same outcome.
-
 Nothing here shuffles a body: copies of a response (same ``payload_id``) are removed after the
 small per-response or per-bar columns are computed.
 """
@@ -21,37 +17,43 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteflow.schema import BAR_FIELDS, ENTRY_TYPE
+from quoteflow.schema import BAR_FIELDS, BAR_TYPE, ENTRY_TYPE
+
+#: Standard JSON, with texts of any length.
+JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
 
-#: Bodies up to this many bytes always fit a variant, if they are JSON at all.
-VARIANT_BYTES = 16 << 20
+def _with_keys(payloads: DataFrame, name: str, value_type: str) -> DataFrame:
+    """Add ``name``: the body's keys with their last values as ``value_type``; null if it isn't one object or a value doesn't fit.
+
+    Spark's reader stops after the first value and would ignore what follows. So the body is read as the first element
+    of an array whose second and last one is a seal that no body holds by chance. The reader keeps repeated keys. Each
+    step is a column of its own, so that a body is read only once.
+    """
+    seal, read = F.xxhash64("body").cast("string"), F.col(name)
+    array = F.concat(F.lit("["), "body", F.lit(',{"'), seal, F.lit('":null}]'))
+    sealed = payloads.withColumn(name, F.from_json(array, f"array<map<string, {value_type}>>", JSON)).withColumn(
+        name, F.when((F.size(read) == 2) & F.map_contains_key(read[1], seal), read[0])
+    )
+    keys, names = F.map_keys(read), F.array_distinct(F.map_keys(read))
+    last = F.transform(names, lambda k: F.element_at(F.reverse(F.map_values(read)), F.array_position(F.reverse(keys), k).cast("int")))
+    return sealed.withColumn(name, F.when(F.size(names) == F.size(keys), read).otherwise(F.map_from_arrays(names, last)))
 
 
-def _large_entries(body: str) -> Column:
-    """Entries of a body too large for a variant; null if it isn't a JSON object or repeats a key."""
-    unlimited = {"maxStringLen": str(2**31 - 1)}
-    top = F.from_json(body, "map<string, string>", unlimited)
-    entries = F.transform_values(top, lambda k, v: F.when(v.startswith("{"), F.from_json(v, ENTRY_TYPE, unlimited)))
-    return F.when(F.size(F.array_distinct(F.map_keys(top))) == F.size(top), entries)
+def _entry(text: Column) -> Column:
+    """An entry from its text; elements of ``values`` that are not objects become bars without fields."""
+    entry = F.from_json(text, ENTRY_TYPE, JSON)
+    any_values = F.from_json(text, "struct<values: array<string>>", JSON)["values"]
+    return F.struct(F.coalesce(entry["values"], F.transform(any_values, lambda v: F.from_json(v, BAR_TYPE, JSON))).alias("values"))
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Add ``entries`` (map of symbol to entry struct) and ``reason`` (null when usable)."""
-    doc = F.try_parse_json("body")
-    top = F.expr("try_variant_get(__doc, '$', 'map<string, variant>')")
-    parsed = payloads.withColumn("__doc", doc).withColumn("__top", top)
-    entries = F.transform_values(
-        "__top", lambda k, v: F.try_variant_get(v, "$", ENTRY_TYPE)
-    )
-    large = F.when(F.col("__doc").isNull() & (F.octet_length("body") > VARIANT_BYTES), _large_entries("body"))
-    parsed = parsed.withColumn("entries", F.coalesce(entries, large))
-    keyed = F.forall(F.map_values("entries"), lambda e: e.isNotNull())
-    reason = (
-        F.when(F.col("entries").isNull(), F.lit("not_json"))
-        .when(~keyed, F.lit("not_keyed_by_symbol"))
-    )
-    return parsed.withColumn("reason", reason).drop("__doc", "__top", "body")
+    """Add ``entries`` (map of symbol to entry struct, null unless usable) and ``reason`` (null when usable)."""
+    parsed = _with_keys(_with_keys(payloads, "__texts", "string"), "__objects", "struct<>")
+    keyed = F.forall(F.map_values("__objects"), lambda e: e.isNotNull())
+    reason = F.when(F.col("__texts").isNull(), "not_json").when(~F.coalesce(keyed, F.lit(False)), "not_keyed_by_symbol")
+    entries = F.when(F.col("reason").isNull(), F.transform_values("__texts", lambda k, v: _entry(v)))
+    return parsed.withColumn("reason", reason).withColumn("entries", entries).drop("__texts", "__objects", "body")
 
 
 def classify_payloads(parsed: DataFrame) -> DataFrame:
@@ -93,23 +95,11 @@ def flatten_payloads(parsed: DataFrame, dedupe: bool = True) -> DataFrame:
     """One raw text row per bar of every usable entry, tagged with symbol and position.
 
     With ``dedupe=False`` copies of a response are kept; the bar resolution removes them in the
-    shuffle it needs anyway.
+    shuffle it needs anyway. Missing bars are filtered after the explosion: a filter before it would parse each body twice.
     """
-    entries = parsed.where(F.col("reason").isNull()).select(
-        "payload_id", "run_at", "chunk", F.explode("entries").alias("symbol", "entry")
-    )
+    entries = parsed.select("payload_id", "run_at", "chunk", F.explode_outer("entries").alias("symbol", "entry"))
     bars = entries.select(
-        "payload_id",
-        "run_at",
-        "chunk",
-        "symbol",
-        F.posexplode("entry.values").alias("bar_pos", "bar"),
-    ).select(
-        "payload_id",
-        "run_at",
-        "chunk",
-        "symbol",
-        "bar_pos",
-        *[F.col("bar")[f].alias(f) for f in BAR_FIELDS],
-    )
+        "payload_id", "run_at", "chunk", "symbol", F.posexplode_outer("entry.values").alias("bar_pos", "bar")
+    ).where("bar_pos IS NOT NULL")
+    bars = bars.select("payload_id", "run_at", "chunk", "symbol", "bar_pos", *[F.col("bar")[f].alias(f) for f in BAR_FIELDS])
     return bars.dropDuplicates(["payload_id", "symbol", "bar_pos"]) if dedupe else bars

@@ -12,6 +12,7 @@ from quoteflow.streaming.jobs import (
     incremental_feed_alerts,
     incremental_feed_load,
     incremental_load,
+    incremental_rejects,
     payload_stream,
 )
 
@@ -21,5 +22,6 @@ __all__ = [
     "incremental_feed_alerts",
     "incremental_feed_load",
     "incremental_load",
+    "incremental_rejects",
     "payload_stream",
 ]

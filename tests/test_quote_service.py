@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime
 from pathlib import Path
 
 import pytest
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+import bruteforce as BF
+from table_rows import assert_same_rows, norm, rows_of_spark
 from quoteflow.plans import extract as X
-from quoteflow.plans.inspection import fetch_quotes_replay
+from quoteflow.plans.fetching import fetch_and_load, fetch_quotes_replay, replay
 from quoteflow.sources import payloads as P
 from quoteflow.sources.quote_service import fetch_quotes, http_get, http_service, land, quote_requests
 from quoteflow.sources.tables import read_table
@@ -78,3 +81,14 @@ def test_a_very_long_text_does_not_hide_the_bars(spark):
         F.concat(body, F.when(F.col("id") == 0, "]}}").otherwise("]}")).alias("body"))
     found = {r.payload_id: (r.reason, r.bars) for r in P.classify_payloads(P.parse_payloads(rows)).collect()}
     assert found == {0: (None, 1), 1: ("not_json", None)}
+
+
+def test_landed_replies_are_loaded(spark, smoke_dir, tmp_path):
+    fetched = {r.request_id: r for r in replay(read_table(spark, smoke_dir, "quote_replies"), f"{tmp_path}/landing").where("outcome = 'landed'").collect()}
+    landed = spark.read.parquet(f"{tmp_path}/landing")
+    assert {(r.payload_id, r.run_at, r.landed_at, r.chunk, r.body) for r in landed.collect()} == {
+        (i, r.run_at, r.landed_at, r.chunk, r.body) for i, r in fetched.items()}
+    pq.write_table(landed.toArrow(), tmp_path / "quote_payloads.parquet")
+    state = BF.load(BF.table(smoke_dir, "quote_history"), BF.extract(BF.payload_bars(str(tmp_path)), BF.watched(smoke_dir)))
+    got = fetch_and_load(spark, smoke_dir)
+    assert_same_rows(rows_of_spark(got), Counter(tuple(norm(r.get(c)) for c in got.columns) for r in state.values()))
