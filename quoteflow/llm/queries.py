@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow import session
-from quoteflow.llm import decontamination, language_id, ngram_model, quality_classifier, quality_rules, simhash, source_mixing, suffix_dedup, token_records, url_rules
+from quoteflow.llm import decontamination, language_id, lexical_search, ngram_model, quality_classifier, quality_rules, simhash, source_mixing, suffix_dedup, token_records, url_rules
 
 #: Sites and sections taken or left out, by host and start of the path.
 URL_RULES = (
@@ -110,3 +110,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = suffix_dedup.remove_repeats(_table(spark, tables_dir, "documents"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["first"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that fit the words of each benchmark item best."""
+    return lexical_search.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
