@@ -14,8 +14,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+from quoteflow.llm.tables import stored
 from quoteflow.llm.words import ALPHANUMERIC, result_batch, result_type, split_words, text_blocks, with_row
 
 WINDOW = 10
@@ -109,17 +111,21 @@ class FMIndex:
 
 
 class Phrases(NamedTuple):
-    """Distinct windows of benchmark items: word numbers from 1, filled up with 0 in front, and who holds them."""
+    """Distinct windows of benchmark items: word numbers from 1, filled up with 0 in front, and who holds them.
+
+    ``last`` if no more items follow.
+    """
 
     words: pa.Array
     symbols: np.ndarray
     owners: list[tuple[int, ...]]
+    last: bool
 
 
 def benchmark_phrases(benchmark: DataFrame, window: int = WINDOW) -> Iterator[Phrases]:
-    """The windows of all items, in blocks of bounded size; items without words have none."""
+    """The windows of all items, in blocks of bounded size, one at least; items without words have none."""
 
-    def build(rows: list) -> Phrases:
+    def build(rows: list, last: bool) -> Phrases:
         starts, codes, words = split_words(pa.array([r["text"] for r in rows], pa.string()), ALPHANUMERIC)
         owners: dict[tuple[int, ...], set[int]] = {}
         for row, a, b in zip(rows, starts, starts[1:]):
@@ -127,17 +133,16 @@ def benchmark_phrases(benchmark: DataFrame, window: int = WINDOW) -> Iterator[Ph
             for i in range(max(1, len(item) - window + 1) if item else 0):
                 owners.setdefault((0,) * (window - len(item)) + item[i : i + window], set()).update(() if row["item_id"] is None else (row["item_id"],))
         symbols = np.array(list(owners), np.int64).reshape(-1, window)
-        return Phrases(words, symbols, [tuple(o) for o in owners.values()])
+        return Phrases(words, symbols, [tuple(o) for o in owners.values()], last)
 
     held, size = [], 0
     for row in benchmark.select("item_id", "text").toLocalIterator():
         held.append(row)
         size += len((row["text"] or "").split())
         if size >= BLOCK_WORDS:
-            yield build(held)
+            yield build(held, False)
             held, size = [], 0
-    if held:
-        yield build(held)
+    yield build(held, True)
 
 
 def search_shard(texts: pa.Array, phrases: Phrases) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -175,18 +180,23 @@ def find_benchmarks(documents: DataFrame, benchmark: DataFrame, window: int = WI
     Texts are compared as lower-case words of letters and digits. A benchmark item is found by any ``window``
     consecutive words of it, or by all of them if it has fewer. ``spans`` are the merged ranges of words to remove
     (``first``, and ``end`` after the last one), ``items`` the ids found, both ascending. Null texts have no words. Repeated
-    rows stay; an item without an id still marks its spans.
+    rows stay; an item without an id still marks its spans. If the items fill several blocks, what a pass finds is written
+    and its block released before the next is read.
     """
     fields = "doc_id long, text string, n_words long, spans array<struct<first:int,end:int>>, items array<long>"
     found = with_row(documents, whole)
-    for block in [*benchmark_phrases(benchmark, window)] or [Phrases(pa.array([], pa.large_binary()), np.empty((0, window), np.int64), [])]:
-        found = _pass(found, block, fields)
+    for block in benchmark_phrases(benchmark, window):
+        sent = documents.sparkSession.sparkContext.broadcast(block)
+        found = _pass(found, sent, fields)
+        if not block.last:
+            found = stored(found, "benchmark_spans")
+            sent.destroy()
+        del block, sent
     return found.drop("text")
 
 
-def _pass(documents: DataFrame, phrases: Phrases, fields: str) -> DataFrame:
+def _pass(documents: DataFrame, sent: Broadcast[Phrases], fields: str) -> DataFrame:
     """Search one block of phrases and merge what it finds with what earlier passes found."""
-    sent = documents.sparkSession.sparkContext.broadcast(phrases)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):

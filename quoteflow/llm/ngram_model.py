@@ -31,6 +31,7 @@ SHARD_WORDS = 1 << 20
 PLACES = 24
 #: Occurrences of words whose successors a shard of the second level holds.
 SHARD_PAIRS = 1 << 22
+#: Taken off the count of each pair, for words not seen after the first, where the pairs are too few to tell how much.
 DISCOUNT = 0.5
 #: Stands for the end of a text, and for what comes before its first word.
 END = b"\n"
@@ -191,8 +192,8 @@ def top_bits(column: str, bits: int) -> Column:
     return F.shiftrightunsigned(column, 64 - bits) if bits else F.lit(0)
 
 
-def write_shards(rows: DataFrame, shard: Column, path: str, build) -> dict[int, str]:
-    """Gather the rows of each shard, let ``build`` make arrays of its number and columns, and save them; the files by shard."""
+def write_shards(rows: DataFrame, shard: Column, shards: int, path: str, build) -> dict[int, str]:
+    """Gather the rows of each of about ``shards`` shards, let ``build`` make arrays of its number and columns, and save them; the files by shard."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -213,7 +214,7 @@ def write_shards(rows: DataFrame, shard: Column, path: str, build) -> dict[int,
         if held:
             yield done()
 
-    files = rows.withColumn("shard", shard.cast("long")).repartition("shard").sortWithinPartitions("shard").mapInArrow(write, "shard long, file string")
+    files = rows.withColumn("shard", shard.cast("long")).repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(write, "shard long, file string")
     return {row["shard"]: row["file"] for row in files.collect()}
 
 
@@ -229,7 +230,10 @@ def _pack(before: np.ndarray, after: np.ndarray, n: np.ndarray) -> bytes:
 
 
 def _pair_level(line: np.ndarray, begin: int, end: int, packed: np.ndarray) -> dict[str, np.ndarray]:
-    """The successors that lie between two places of a line, from the pairs that :func:`_pack` made of several blocks."""
+    """The pairs whose successors lie between two places of a line, merged from what :func:`_pack` made of several blocks.
+
+    ``rare`` tells how many were seen one, two, three and four times.
+    """
     first, last = np.searchsorted(line, begin, side="right") - 1, np.searchsorted(line[:-1], end)
     blocks = [np.frombuffer(b, "<u4").reshape(3, -1) for b in packed]
     pairs = np.concatenate([np.cumsum(b[0], dtype=np.int64) - first << 32 | b[1] for b in blocks])
@@ -237,8 +241,28 @@ def _pair_level(line: np.ndarray, begin: int, end: int, packed: np.ndarray) -> d
     pairs, n = pairs[order], np.concatenate([b[2] for b in blocks])[order]
     new = np.flatnonzero(np.diff(pairs, prepend=-1))
     pairs, n = pairs[new], np.add.reduceat(n, new, dtype=np.int64)
+    return {"first": np.array([first]), "last": np.array([last]), "pairs": pairs, "n": n, "rare": np.bincount(np.minimum(n, 5), minlength=6)[1:5]}
+
+
+def estimate_discounts(rare: np.ndarray) -> np.ndarray:
+    """What to take off the counts 1, 2, and 3 or more, from how many pairs were seen one to four times (Kneser and Ney).
+
+    :data:`DISCOUNT` for all where a number is missing or the estimate is not between 0 and the count.
+    """
+    if (rare[:3] > 0).all():
+        part = rare[0] / (rare[0] + 2 * rare[1])
+        found = np.array([k - (k + 1) * part * rare[k] / rare[k - 1] for k in (1, 2, 3)])
+        if (found > 0).all():
+            return found
+    return np.full(3, DISCOUNT)
+
+
+def _shares(line: np.ndarray, counted: dict[str, np.ndarray], discounts: np.ndarray) -> dict[str, np.ndarray]:
+    """The successors of :func:`_pair_level` with their quantised shares."""
+    first, last, pairs, n = int(counted["first"][0]), int(counted["last"][0]), counted["pairs"], counted["n"]
     before = pairs >> 32
-    steps = np.clip(np.ceil(-np.log10((n - DISCOUNT) / np.diff(line[first : last + 1])[before]) / STEP), 0, 255).astype(np.uint8)
+    left = n - discounts[np.minimum(n, 3) - 1]
+    steps = np.clip(np.ceil(-np.log10(left / np.diff(line[first : last + 1])[before]) / STEP), 0, 255).astype(np.uint8)
     taken = np.bincount(before, 10.0 ** (-STEP * steps), last - first).astype(np.float32)
     pointers = np.searchsorted(before, np.arange(last - first + 1))
     return {"first": np.array([first]), "next": pairs.astype(np.uint32), "shares": steps, "taken": taken} | EliasFano.pack(pointers)
@@ -261,7 +285,7 @@ def learn(documents: DataFrame, path: str) -> Model:
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     bits = max(0, distinct // SHARD_WORDS).bit_length()
     room = SHARD_PAIRS
-    first = Model(path, bits, write_shards(words, top_bits("word", bits), path, _word_level), {}, room, tokens, distinct)
+    first = Model(path, bits, write_shards(words, top_bits("word", bits), 1 << bits, path, _word_level), {}, room, tokens, distinct)
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -278,7 +302,25 @@ def learn(documents: DataFrame, path: str) -> Model:
         piece = shard & ((1 << PLACES) - 1)
         return _pair_level(shard_arrays(path, first.words[shard >> PLACES])["line"], piece * room, (piece + 1) * room, columns["pairs"])
 
-    return first._replace(pairs=write_shards(texts.mapInArrow(count_pairs, "part long, pairs binary"), F.col("part"), path, build))
+    about = tokens // room + (1 << bits)
+    counted = write_shards(texts.mapInArrow(count_pairs, "part long, pairs binary"), F.col("part"), about, path, build)
+    files = documents.sparkSession.createDataFrame([*counted.items()], "shard long, file string").repartition(max(len(counted), 1))
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch.column("file").to_pylist():
+                yield pa.RecordBatch.from_pydict({"seen": np.arange(4), "pairs": map_arrays(path, file)["rare"]})
+
+    sums = {row["seen"]: row["pairs"] for row in files.mapInArrow(rare, "seen long, pairs long").groupBy("seen").agg(F.sum("pairs").alias("pairs")).collect()}
+    discounts = estimate_discounts(np.array([sums.get(i, 0) for i in range(4)]))
+
+    def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, file in zip(batch.column("shard").to_pylist(), batch.column("file").to_pylist()):
+                line = shard_arrays(path, first.words[shard >> PLACES])["line"]
+                yield pa.RecordBatch.from_pydict({"shard": [shard], "file": [save_arrays(path, _shares(line, map_arrays(path, file), discounts))]})
+
+    return first._replace(pairs={row["shard"]: row["file"] for row in files.mapInArrow(smooth, "shard long, file string").collect()})
 
 
 def score(documents: DataFrame, model: Model) -> DataFrame:

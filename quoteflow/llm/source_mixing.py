@@ -78,7 +78,12 @@ def _halve(holds: Callable[[list[float]], list[bool]], rounds: int = 5) -> float
 
 
 def mix_sources(documents: DataFrame, max_repeats: float = 2.0, min_entropy: float | None = None, seed: int = 42) -> DataFrame:
-    """All columns of ``documents`` plus ``mix``, a struct that says how often to use each row.
+    """All columns of ``documents`` plus ``mix``, as :func:`mixed_rows` finds it."""
+    return mixed_rows(documents, max_repeats, min_entropy, seed).select("row.*", "mix")
+
+
+def mixed_rows(documents: DataFrame, max_repeats: float = 2.0, min_entropy: float | None = None, seed: int = 42) -> DataFrame:
+    """``row``, a struct of all columns of ``documents``, and ``mix``, a struct that says how often to use the row.
 
     ``mix.copies`` is 1 or more; ``mix.weight`` is the source's share of the mixed words and ``mix.place`` sorts
     the corpus by permuted blocks and permuted documents within them. Null is a source like any other; sources
@@ -117,14 +122,13 @@ def mix_sources(documents: DataFrame, max_repeats: float = 2.0, min_entropy: flo
         .agg(F.max(F.when(F.col("extra"), F.col("draw"))).alias("cutoff")),
         "mixing_cutoffs",
     )
-    kept = [F.col(f"row.{c}") for c in documents.columns]
-    packed = documents.select(F.struct(*documents.columns).alias("row"), "source", _draw(seed).alias("draw"), _words().alias("n_tokens"))
+    packed = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"), "source", _draw(seed).alias("draw"), _words().alias("n_tokens"))
     extra = F.coalesce(F.col("draw") <= F.col("cutoff"), F.lit(False)).cast("int")
     return (
         with_block(packed, F.col("draw"))
         .join(cutoffs, F.col("source").eqNullSafe(F.col("cut_source")) & (F.col("block") == F.col("cut_block")), "left")
         .select(
-            *kept,
+            "row",
             F.struct(
                 (F.floor("repeats").cast("int") + extra).alias("copies"),
                 "n_tokens",
@@ -138,4 +142,4 @@ def mix_sources(documents: DataFrame, max_repeats: float = 2.0, min_entropy: flo
 def repeat_documents(documents: DataFrame, max_repeats: float = 2.0) -> DataFrame:
     """The mixed corpus itself: each row of ``documents`` as often as the mix uses it."""
     copies = F.explode(F.sequence(F.lit(1), F.col("mix.copies")))
-    return mix_sources(documents, max_repeats).select(*(F.col(f"`{c}`") for c in documents.columns), copies.alias("mixed copy")).drop("mixed copy")
+    return mixed_rows(documents, max_repeats).select("row", copies).select("row.*")

@@ -1,5 +1,6 @@
 """Benchmark passages against looking for every window in every text."""
 
+import gc
 import random
 import re
 
@@ -53,8 +54,18 @@ def test_every_window_tried(spark):
 
 
 def test_benchmarks_in_several_blocks(spark, monkeypatch):
+    """One block is held at a time: each is gone when the next is built."""
     monkeypatch.setattr(dc, "BLOCK_WORDS", 30)
+    held, split_words = [], dc.split_words
+
+    def watch(*args):
+        gc.collect()
+        held.append(sum(isinstance(o, dc.Phrases) for o in gc.get_objects()))
+        return split_words(*args)
+
+    monkeypatch.setattr(dc, "split_words", watch)  # here only: tasks run in other processes
     check(spark, *make(4))
+    assert len(held) > 3 and max(held) == 0
 
 
 def test_empty_tables(spark):

@@ -92,3 +92,11 @@ def test_no_training_texts(spark):
     model = nm.learn(spark.createDataFrame([], "text string"), session.job_dir(spark, "test"))
     row = nm.score(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), model).first()
     assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (3, 0, 0)
+
+
+def test_estimated_discounts():
+    share = 1000 / (1000 + 2 * 300)
+    want = [1 - 2 * share * 300 / 1000, 2 - 3 * share * 150 / 300, 3 - 4 * share * 90 / 150]
+    assert nm.estimate_discounts(np.array([1000, 300, 150, 90])) == pytest.approx(want)
+    for rare in ([0, 0, 0, 0], [5, 0, 1, 0], [10, 1, 40, 1]):
+        assert nm.estimate_discounts(np.array(rare)).tolist() == [nm.DISCOUNT] * 3

@@ -1,6 +1,7 @@
 """The corpus pipeline on odd rows: columns stay, decisions take effect, nothing crashes."""
 
 import pytest
+from pyspark.sql import functions as F
 
 corpus_pipeline = pytest.importorskip("corpus_pipeline")
 
@@ -24,3 +25,13 @@ def test_empty_documents(spark, odd_dir):
     for _, stage in corpus_pipeline.STAGES:
         docs = corpus_pipeline.stored(stage(spark, docs, odd_dir), "test")
         assert docs.count() == 0
+
+
+def test_any_columns_pass(spark, odd_dir):
+    docs = spark.read.parquet(f"{odd_dir}/documents.parquet").limit(150).withColumns({"mix": F.lit("m"), "row": F.lit(1), "`meta.url`": F.lit("u")})
+    docs = docs.withColumnRenamed("`meta.url`", "meta.url")
+    columns = docs.columns
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.stored(stage(spark, docs, odd_dir), "test")
+        assert docs.columns == columns
+    assert docs.select("mix", "row", "`meta.url`").distinct().collect() == [("m", 1, "u")]
