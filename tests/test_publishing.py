@@ -49,6 +49,20 @@ def test_interrupted_publish_is_finished(spark, monkeypatch):
     assert closes(again.read_history()) == want | {"AAA2024-07-02": 3}
 
 
+def test_new_catalog_and_emptied_month(spark):
+    """A catalog that has lost the tables finds them again, each month where it was last written."""
+    from decimal import Decimal
+
+    wh = open_warehouse(Warehouse.fresh(spark, "forgotten"), stored(spark, ["2024-06-03", "2024-07-01", "2024-08-01"], Decimal("1.00")))
+    wh.publish(stored(spark, ["2024-07-01", "2024-07-02"], Decimal("2.00")))
+    wh.publish(stored(spark, [], None), stored(spark, ["2024-08-01"], None))
+    want = {"AAA2024-06-03": 1, "AAA2024-07-01": 2, "AAA2024-07-02": 2}
+    assert closes(wh.read_history()) == want
+    assert sorted(path.rsplit("=", 1)[1] for path in wh.replaced_months()) == ["2024-07", "2024-08"]
+    spark.sql(f"DROP TABLE {wh.history}")
+    assert closes(open_warehouse(Warehouse(spark, wh.root, wh.ns), None).read_history()) == want
+
+
 def test_run_written_again_loses_old_rows(spark):
     wh = Warehouse.fresh(spark, "rewritten")
     wh.ensure_tables()
