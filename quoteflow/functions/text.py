@@ -1,4 +1,4 @@
-"""Text expressions: blank cleaning and the composite history key."""
+"""Text expressions: blank cleaning, symbols as listed, and the composite history key."""
 
 from __future__ import annotations
 
@@ -14,3 +14,8 @@ def blank_to_null(c: Column) -> Column:
 def quote_key(symbol: Column, date_text: Column) -> Column:
     """Symbol followed by the date text with no separator; null when either is null."""
     return F.concat(symbol, date_text)
+
+
+def listed_form(symbol: Column) -> Column:
+    """A symbol as company lists spell it: in capitals, without outer white space."""
+    return F.upper(F.regexp_replace(symbol, r"^\s+|\s+$", ""))

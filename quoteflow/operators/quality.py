@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quoteflow.functions.text import listed_form
+
 
 def missing_symbols(runs: DataFrame, watchlist: DataFrame, batch: DataFrame) -> DataFrame:
     """Per run and distinct watched symbol: symbols with no bar in the run's batch.
@@ -24,8 +26,7 @@ def symbol_variants(feed_lines: DataFrame, master: DataFrame) -> DataFrame:
     listed = master.select(F.col("symbol").alias("listed_symbol")).distinct()
     per_symbol = feed_lines.groupBy("symbol").agg(F.count(F.lit(1)).alias("lines"))
     unmatched = per_symbol.join(master.select("symbol"), "symbol", "left_anti")
-    norm = F.upper(F.regexp_replace(F.col("symbol"), r"^\s+|\s+$", ""))
-    hits = unmatched.join(listed, norm == F.col("listed_symbol"))
+    hits = unmatched.join(listed, listed_form(F.col("symbol")) == F.col("listed_symbol"))
     return hits.groupBy("symbol", "lines").agg(F.min("listed_symbol").alias("listed_symbol")).select(
         "symbol", "listed_symbol", F.col("lines").cast("bigint")
     )

@@ -16,10 +16,10 @@ from quoteflow.plans.inputs import Inputs
 from quoteflow.plans.load import typed_rows
 
 
-def roll_up(history: DataFrame) -> DataFrame:
+def roll_up(history: DataFrame, lengths: tuple[str, ...] = ("week", "month")) -> DataFrame:
     """Weekly and monthly bars per symbol; a value that no day has is null."""
     date = F.col("trade_date")
-    periods = F.array(*(F.struct(F.lit(p).alias("period"), F.trunc(date, p).alias("period_start")) for p in ("week", "month")))
+    periods = F.array(*(F.struct(F.lit(p).alias("period"), F.trunc(date, p).alias("period_start")) for p in lengths))
     days = history.where(F.col("symbol").isNotNull() & date.isNotNull()).select("*", F.inline(periods))
 
     def at(column: str) -> F.Column:

@@ -249,19 +249,21 @@ class Warehouse:
             fs_delete(self.spark, f"{self.root}/staging/run_part={part}")
         self.spark.catalog.refreshTable(self.staging)
 
-    def publish(self, batch: DataFrame, staged: DataFrame | None = None) -> None:
+    def publish(self, batch: DataFrame, staged: DataFrame | None = None, former: DataFrame | None = None) -> None:
         """Upsert ``batch`` (typed rows, at most one per quote_key) into history.
 
         Only the months of the batch's keys are read and rewritten; a staged key replaces the
         stored row whole, new keys are added, and all other rows stay as they were. ``staged`` holds the keys
-        to replace, where they can be read with less work; keys that the batch lacks go.
+        to replace, where they can be read with less work; keys that the batch lacks go. ``former`` holds rows from
+        before any load that are put back for such keys.
         """
         self.recover()
         keys = (batch if staged is None else staged).select("quote_key")
         months = self._months(keys)
         if months:
             kept = self.read_history_partitions(months).join(keys, "quote_key", "left_anti")
-            self._publish_months(kept.unionByName(_standing(batch, loaded=True)), months)
+            merged = kept.unionByName(_standing(batch, loaded=True))
+            self._publish_months(merged if former is None else merged.unionByName(_standing(former, loaded=False)), months)
 
     def landed(self, bars: DataFrame, source: str) -> DataFrame:
         """What the history holds of the keys and runs of ``bars`` from streams of ``source``."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from table_rows import assert_same_rows, rows_of_spark, rows_of_sql
-from quoteflow.plans import history, inspection
+from quoteflow.plans import history, inspection, trends
 
 CASES = [
     ("read_companies", inspection.read_companies, inspection.READ_COMPANIES_SQL),
@@ -24,6 +24,8 @@ CASES = [
     ("last_n_bars", history.last_n_bars, history.LAST_N_BARS_SQL),
     ("band_status_history", history.band_status_history, history.BAND_STATUS_HISTORY_SQL),
     ("breach_counts", history.breach_counts, history.BREACH_COUNTS_SQL),
+    ("breach_spells", trends.breach_spells, trends.BREACH_SPELLS_SQL),
+    ("price_trends", trends.price_trends, trends.PRICE_TRENDS_SQL),
 ]
 
 
