@@ -11,25 +11,30 @@ from quoteflow import session
 HUBS = 1000
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int | None = None) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node of ``links`` (``a``, ``b``: integers).
 
     Links are rewired to ever smaller neighbours, first those of larger nodes, then those of smaller ones, until
     each component is a star around its smallest node. The number of rounds grows with the logarithm of the
     number of links. Loops and repeated links do no harm; a node that has only loops is left out.
+    With ``links_per_task`` the number of tasks follows that of the links; few links then need no shuffles.
     """
+
+    def sized(rows: DataFrame) -> DataFrame:
+        return rows.coalesce(now[0] // links_per_task + 1) if links_per_task else rows
+
     session.shared_dir(links.sparkSession)  # sets the checkpoint folder
     edges = links.filter("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct().checkpoint()
     seen = None
     while (now := _signature(edges)) != seen:
         seen, most = now, 2 * now[0] // HUBS
-        both = edges.union(edges.select("low", "high")).toDF("node", "other")
+        both = sized(edges.union(edges.select("low", "high"))).toDF("node", "other")
         least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("least"), F.count("*").alias("n"))
         larger = _join(both.filter("other > node"), least, "node", most).select(F.col("other").alias("high"), F.col("least").alias("low"))
-        larger = larger.distinct()
+        larger = sized(larger).distinct()
         root = larger.groupBy("high").agg(F.min("low").alias("root"), F.count("*").alias("n"))
         smaller = _join(larger, root, "high", most).filter("low <> root").select(F.col("low").alias("high"), F.col("root").alias("low"))
-        edges = smaller.union(root.select("high", "root")).distinct().checkpoint()
+        edges = sized(smaller.union(root.select("high", "root"))).distinct().checkpoint()
     roots = edges.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     return edges.toDF("node", "component").union(roots)
 
