@@ -8,7 +8,7 @@ shingles are compared to confirm it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ BANDS, PICKS = 24, 5
 SEED = 42
 LINKS_PER_TASK = 250_000
 NONE = np.uint64(2**64 - 1)
+Prepare = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def shingles(texts: pa.Array, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
@@ -71,18 +72,20 @@ def as_text(prints: np.ndarray) -> pa.Array:
     return pa.array([row.tobytes().hex() for row in prints], pa.string())
 
 
-def fingerprints(documents: DataFrame, *others: str) -> DataFrame:
+def fingerprints(documents: DataFrame, *others: str, prepare: Prepare | None = None, schema: StructType | None = None) -> DataFrame:
     """``fingerprint`` (hex digits) of each row's ``text``, with ``bands`` for joins and ``same``, a hash of its set of shingles.
 
     ``others`` are columns with other versions of the text. Of each, say ``edited``, ``edited_fingerprint`` is its
     fingerprint and ``near_edited`` tells how alike it is to the text. All columns but the texts are kept.
+    ``prepare`` first turns the batches of a task into those with the texts, of ``schema``, in the same Python process.
     """
-    kept = [c for c in documents.columns if c != "text" and c not in others]
+    schema = schema or documents.schema
+    kept = [c for c in schema.names if c != "text" and c not in others]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh3_64_intdigest
 
-        for block in text_blocks(batches):
+        for block in text_blocks(prepare(batches) if prepare else batches):
             begins, hashes = shingles(block.column("text"))
             least = picks(begins, hashes)
             bands = least.reshape(len(least), BANDS, PICKS) @ np.array([3, 5, 7, 11, 13], np.uint64) ^ np.arange(BANDS, dtype=np.uint64)
@@ -95,7 +98,7 @@ def fingerprints(documents: DataFrame, *others: str) -> DataFrame:
             yield pa.RecordBatch.from_pydict(columns)
 
     fields = "fingerprint string, bands array<long>, same long" + "".join(f", {c}_fingerprint string, near_{c} double" for c in others)
-    return documents.mapInArrow(work, StructType([documents.schema[c] for c in kept] + StructType.fromDDL(fields).fields))
+    return documents.mapInArrow(work, StructType([schema[c] for c in kept] + StructType.fromDDL(fields).fields))
 
 
 def lists(rows: np.ndarray) -> pa.Array:
@@ -115,18 +118,19 @@ def sets_of(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(work, "node long, shingles array<int>")
 
 
-def confirmed(links: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The links ``a``, ``b`` whose sets of shingles overlap enough."""
-    pairs = links.join(sets.toDF("b", "b_set"), "b").join(sets.toDF("a", "a_set"), "a")
+def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` with ``overlap``, the part of their shingles that they share."""
+    both = pairs.join(sets.toDF("b", "b_set"), "b").join(sets.toDF("a", "a_set"), "a")
     common = F.size(F.array_intersect("a_set", "b_set"))
-    return stored(pairs.filter(common >= similarity * (F.size("a_set") + F.size("b_set") - common)).select("a", "b"), "fingerprint_links")
+    return stored(both.select("a", "b", (common / (F.size("a_set") + F.size("b_set") - common)).alias("overlap")), "fingerprint_pairs")
 
 
 def group(prints: DataFrame, documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``same`` and ``component_id`` for the :func:`fingerprints` of ``documents``.
 
-    Equal sets count once. In every band, the texts that agree are compared with one of them, the smallest id and then
-    the largest, not each with each; the second time, those already linked to the same text are left out.
+    Equal sets count once. In every band, the texts that agree are first compared with one of them, the smallest id. Then
+    all pairs that may still link two groups are compared. Some can't: ``1 - overlap`` is a distance, so two texts
+    are at least as far apart as their distances to a third one differ.
     """
     nodes = stored(prints.filter("doc_id IS NOT NULL").groupBy("same").agg(F.min(F.struct("doc_id", "bands")).alias("n")).select("same", F.col("n.doc_id").alias("node"), "n.bands"), "fingerprint_nodes")
     keyed = nodes.select("node", F.explode("bands").alias("band"))
@@ -135,13 +139,21 @@ def group(prints: DataFrame, documents: DataFrame, similarity: float = SIMILARIT
     shared = stored(keyed.join(stored(leaders, "fingerprint_leaders"), "band"), "fingerprint_bands")
     texts = documents.select(F.col("doc_id").alias("node"), "text").join(stored(shared.select("node").distinct(), "fingerprint_shared"), "node", "left_semi")
     sets = stored(sets_of(texts).dropDuplicates(["node"]), "fingerprint_sets")
-    first = confirmed(shared.filter("lead < node").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct(), sets, similarity)
-    linked = first.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("to"))
-    members = stored(shared.join(linked, "node", "left").select("node", "band", F.coalesce("to", "node").alias("group")), "fingerprint_members")
-    apart = members.groupBy("band").agg(F.max(F.struct("node", "group")).alias("lead"), F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
-    others = members.join(apart.select("band", "lead"), "band").filter(F.col("group") != F.col("lead.group"))
-    second = confirmed(others.select(F.col("lead.node").alias("a"), F.col("node").alias("b")).distinct(), sets, similarity)
-    return nodes.join(connected_components(first.union(second), LINKS_PER_TASK), "node", "left").select("same", F.coalesce("component", "node").alias("component_id"))
+    led = compared(shared.filter("lead < node").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct(), sets)
+    first = led.filter(F.col("overlap") >= similarity).select("a", "b")
+    linked = stored(first.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("to")), "fingerprint_linked")
+    groups = linked.join(linked.toDF("to", "further"), "to", "left").select("node", F.coalesce("further", "to").alias("group"))
+    overlaps = shared.join(led.toDF("lead", "node", "overlap"), ["lead", "node"], "left").fillna(1.0, "overlap")
+    grouped = overlaps.join(groups, "node", "left").select("band", "node", F.coalesce("group", "node").alias("group"), "overlap")
+    members = stored(grouped, "fingerprint_members")
+    # bands in which all are linked to the same text are done
+    open_bands = members.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("band")
+    apart = stored(members.join(open_bands, "band"), "fingerprint_apart")
+    may = (F.col("a") < F.col("b")) & (F.col("a_group") != F.col("b_group")) & (F.abs(F.col("a_overlap") - F.col("b_overlap")) <= 1 - similarity + 1e-9)
+    left, right = apart.toDF("band", "a", "a_group", "a_overlap"), apart.toDF("b_band", "b", "b_group", "b_overlap")
+    second = compared(left.join(right, (F.col("band") == F.col("b_band")) & may).select("a", "b").distinct(), sets)
+    links = first.union(second.filter(F.col("overlap") >= similarity).select("a", "b"))
+    return nodes.join(connected_components(links, LINKS_PER_TASK), "node", "left").select("same", F.coalesce("component", "node").alias("component_id"))
 
 
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

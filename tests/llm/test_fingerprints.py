@@ -57,3 +57,14 @@ def test_likeness_and_odd_rows(spark):
     assert [r["near"] for r in pairs.collect()] == [1, pytest.approx(0, abs=0.05), None]
     again = fp.near_duplicates(df.select("doc_id", "text").union(spark.createDataFrame([(5, "a b"), (None, "a c"), (None, "z")], "doc_id long, text string")))
     assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in again.collect()) == [(0, 0), (0, 6), (1, 1), (2, 1), (3, 3), (4, 3), (5, 5), (5, 5), (6, 6)]
+
+
+def test_links_between_texts_that_lead_no_band(spark):
+    """Made-up texts that all agree in every band, so that each must meet each: 2 and 3 are alike, and so are 4 and 5, but not 1."""
+    common = [f"w{i}" for i in range(60)]
+    tails = {1: "a", 2: "b", 3: "b", 4: "c", 5: "c", 6: "d"}
+    rows = [(i, " ".join(common + [f"{t}{k}" for k in range(40)] + [f"own{i}"])) for i, t in tails.items()]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    prints = fp.fingerprints(texts).withColumn("bands", F.array(F.lit(1).cast("long")))
+    got = fp.group(prints, texts).join(prints, "same").select("doc_id", "component_id").collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {1: 1, 2: 2, 3: 2, 4: 4, 5: 4, 6: 6}
