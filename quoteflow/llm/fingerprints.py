@@ -72,15 +72,15 @@ def as_text(prints: np.ndarray) -> pa.Array:
     return pa.array([row.tobytes().hex() for row in prints], pa.string())
 
 
-def fingerprints(documents: DataFrame, *others: str, prepare: Prepare | None = None, schema: StructType | None = None) -> DataFrame:
+def fingerprints(documents: DataFrame, *others: str, prepare: Prepare | None = None, schema: str | None = None) -> DataFrame:
     """``fingerprint`` (hex digits) of each row's ``text``, with ``bands`` for joins and ``same``, a hash of its set of shingles.
 
     ``others`` are columns with other versions of the text. Of each, say ``edited``, ``edited_fingerprint`` is its
     fingerprint and ``near_edited`` tells how alike it is to the text. All columns but the texts are kept.
     ``prepare`` first turns the batches of a task into those with the texts, of ``schema``, in the same Python process.
     """
-    schema = schema or documents.schema
-    kept = [c for c in schema.names if c != "text" and c not in others]
+    given = StructType.fromDDL(schema) if schema else documents.schema
+    kept = [c for c in given.names if c != "text" and c not in others]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh3_64_intdigest
@@ -98,7 +98,7 @@ def fingerprints(documents: DataFrame, *others: str, prepare: Prepare | None = N
             yield pa.RecordBatch.from_pydict(columns)
 
     fields = "fingerprint string, bands array<long>, same long" + "".join(f", {c}_fingerprint string, near_{c} double" for c in others)
-    return documents.mapInArrow(work, StructType([schema[c] for c in kept] + StructType.fromDDL(fields).fields))
+    return documents.mapInArrow(work, StructType([given[c] for c in kept] + StructType.fromDDL(fields).fields))
 
 
 def lists(rows: np.ndarray) -> pa.Array:
