@@ -6,27 +6,33 @@ Checks run in a fixed order and a row gets the first that fails: ``bad_date``, `
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteflow.functions.parse import cents, is_plain_decimal, is_real_date, is_volume, parse_date, volume_int
+from quoteflow.functions.parse import cents, parse_date, volume_int
 from quoteflow.schema import HISTORY_COLUMNS, MAX_LENGTHS, PRICE_FIELDS
 
 REASONS = ("duplicate_key", "bad_date", "bad_price", "bad_volume", "too_long")
 
 
-def failure(bars: DataFrame) -> F.Column:
-    """The first failing check of a kept, enriched bar, or null when it converts."""
-    prices_ok = F.lit(True)
-    for p in PRICE_FIELDS:
-        prices_ok = prices_ok & is_plain_decimal(F.col(p))
+def failure() -> F.Column:
+    """The first failing check of a kept, enriched bar, or null when it converts.
+
+    It is read from the typed columns and the texts they were made from, as ``raw_`` columns, so that nothing is typed twice.
+    """
+    def fits(field: str) -> F.Column:
+        return F.col(f"raw_{field}").isNull() | F.col(field).isNotNull()
+
     too_long = F.lit(False)
     for c, n in MAX_LENGTHS.items():
         too_long = too_long | F.coalesce(F.length(c) > n, F.lit(False))
     return (
-        F.when(~is_real_date(F.col("datetime")), F.lit("bad_date"))
-        .when(~prices_ok, F.lit("bad_price"))
-        .when(~is_volume(F.col("volume")), F.lit("bad_volume"))
+        F.when(F.col("trade_date").isNull(), F.lit("bad_date"))
+        .when(~reduce(and_, map(fits, PRICE_FIELDS)), F.lit("bad_price"))
+        .when(~fits("volume"), F.lit("bad_volume"))
         .when(too_long, F.lit("too_long"))
     )
 
@@ -48,12 +54,11 @@ def typed_columns() -> list[F.Column]:
 
 def conform(batch: DataFrame) -> DataFrame:
     """Converted rows of a keyed, enriched batch, in history column order."""
-    return batch.where(failure(batch).isNull()).select(*typed_columns())
+    return classify(batch).where(F.col("reason").isNull()).select(*HISTORY_COLUMNS)
 
 
 def classify(batch: DataFrame) -> DataFrame:
     """The batch with its failure ``reason`` (null when it converts) and its typed columns."""
-    typed = [c for c in typed_columns()]
     raw = [F.col(f).alias(f"raw_{f}") for f in ("datetime", "open", "high", "low", "close", "volume")]
     extra = [c for c in batch.columns if c not in set(HISTORY_COLUMNS) | {"datetime", "open", "high", "low", "close", "volume"}]
-    return batch.select(*typed, *raw, *extra, failure(batch).alias("reason"))
+    return batch.select(*typed_columns(), *raw, *extra).withColumn("reason", failure())
