@@ -125,12 +125,29 @@ def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return stored(both.select("a", "b", (common / (F.size("a_set") + F.size("b_set") - common)).alias("overlap")), "fingerprint_pairs")
 
 
+def rare_pairs(sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of a different ``group`` that share one of the rarest shingles of each.
+
+    Sets that overlap enough can't miss each other: only a few shingles of a set may be absent from the other one.
+    """
+    single = sets.select("node", "group", F.explode("shingles").alias("shingle"))
+    counted = single.join(single.groupBy("shingle").agg(F.count("*").alias("n")), "shingle")
+    ordered = counted.groupBy("node", "group").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("all"))
+    few = F.size("all") - F.ceil(F.size("all") * similarity - 1e-9).cast("int") + 1
+    firsts = ordered.select("node", "group", F.size("all").alias("size"), F.posexplode(F.slice("all", 1, few)).alias("at", "s"))
+    rare = stored(firsts.filter("s.n > 1").select("s.shingle", "node", "group", "size", (F.col("size") - F.col("at")).alias("rest")), "fingerprint_rare")
+    left, right = (rare.toDF(*(f"{side}_{c}" for c in rare.columns)) for side in "ab")
+    # what both have from the first shared shingle on bounds what they share
+    enough = F.least("a_rest", "b_rest") >= (F.col("a_size") + F.col("b_size")) * (similarity / (1 + similarity)) - 1e-6
+    pairs = left.join(right, F.expr("a_shingle = b_shingle AND a_node < b_node AND a_group <> b_group") & enough)
+    return pairs.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
+
+
 def group(prints: DataFrame, documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``same`` and ``component_id`` for the :func:`fingerprints` of ``documents``.
 
-    Equal sets count once. In every band, the texts that agree are first compared with one of them, the smallest id. Then
-    all pairs that may still link two groups are compared. Some can't: ``1 - overlap`` is a distance, so two texts
-    are at least as far apart as their distances to a third one differ.
+    Equal sets count once. In every band, the texts that agree are first compared with one of them, the smallest id. Where
+    that leaves several groups, all pairs of texts that may still link two of them are compared.
     """
     nodes = stored(prints.filter("doc_id IS NOT NULL").groupBy("same").agg(F.min(F.struct("doc_id", "bands")).alias("n")).select("same", F.col("n.doc_id").alias("node"), "n.bands"), "fingerprint_nodes")
     keyed = nodes.select("node", F.explode("bands").alias("band"))
@@ -141,18 +158,13 @@ def group(prints: DataFrame, documents: DataFrame, similarity: float = SIMILARIT
     sets = stored(sets_of(texts).dropDuplicates(["node"]), "fingerprint_sets")
     led = compared(shared.filter("lead < node").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct(), sets)
     first = led.filter(F.col("overlap") >= similarity).select("a", "b")
-    linked = stored(first.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("to")), "fingerprint_linked")
-    groups = linked.join(linked.toDF("to", "further"), "to", "left").select("node", F.coalesce("further", "to").alias("group"))
-    overlaps = shared.join(led.toDF("lead", "node", "overlap"), ["lead", "node"], "left").fillna(1.0, "overlap")
-    grouped = overlaps.join(groups, "node", "left").select("band", "node", F.coalesce("group", "node").alias("group"), "overlap")
-    members = stored(grouped, "fingerprint_members")
-    # bands in which all are linked to the same text are done
-    open_bands = members.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("band")
-    apart = stored(members.join(open_bands, "band"), "fingerprint_apart")
-    may = (F.col("a") < F.col("b")) & (F.col("a_group") != F.col("b_group")) & (F.abs(F.col("a_overlap") - F.col("b_overlap")) <= 1 - similarity + 1e-9)
-    left, right = apart.toDF("band", "a", "a_group", "a_overlap"), apart.toDF("b_band", "b", "b_group", "b_overlap")
-    second = compared(left.join(right, (F.col("band") == F.col("b_band")) & may).select("a", "b").distinct(), sets)
-    links = first.union(second.filter(F.col("overlap") >= similarity).select("a", "b"))
+    groups = stored(connected_components(first, LINKS_PER_TASK), "fingerprint_groups")
+    members = stored(shared.join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("group")), "fingerprint_members")
+    # bands whose texts are all in one group are done
+    apart = members.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("band")
+    open_sets = sets.join(members.join(apart, "band").select("node", "group").distinct(), "node")
+    second = compared(rare_pairs(open_sets, similarity), sets)
+    links = groups.select("component", "node").union(second.filter(F.col("overlap") >= similarity).select("a", "b")).toDF("a", "b")
     return nodes.join(connected_components(links, LINKS_PER_TASK), "node", "left").select("same", F.coalesce("component", "node").alias("component_id"))
 
 
