@@ -13,7 +13,7 @@ from quoteflow import schema
 from quoteflow import streaming as S
 from quoteflow.plans import extract as X
 from quoteflow.plans.history import feed_source
-from quoteflow.plans.load import load, open_warehouse
+from quoteflow.plans.load import FEED, load, load_landed, open_warehouse
 from quoteflow.sinks.tables import OUTBOX_DDL, Warehouse
 from test_streaming_restart import land
 
@@ -101,6 +101,31 @@ def test_run_in_parts_ends_like_batch(spark, order):
     assert wh.read_staging().count() == 1
 
 
+def test_micro_batches_rewrite_nothing(spark):
+    """Landed bars are only added to the stored months, which read rightly before and after they are written anew."""
+    from decimal import Decimal
+
+    master = spark.createDataFrame([("AAA", "A", None, None, None, None)], schema.COMPANY_MASTER)
+    dim = X.watched_dimension(master, spark.createDataFrame([("AAA",)], schema.WATCHLIST))
+    wh = open_warehouse(Warehouse.fresh(spark, "added"), stored(spark, ["2024-06-03", "2024-07-01", "2024-07-02"], Decimal("1.00")))
+    files = [(3, NEW, "2024-07-01", "3"), (2, NEW, "2024-07-01", "2"), (1, OLD, "2024-07-01", "9"), (2, NEW, "2024-07-01", "2"), (4, OLD, "2024-08-01", "4")]
+    wanted = {"AAA2024-06-03": 1, "AAA2024-07-01": 1, "AAA2024-07-02": 1}
+    for (file, run, day, close), now in zip(files, (3, 2, 2, 2, 2), strict=True):
+        rows = [(file, run, run, 0, "AAA", day, None, None, None, close, None)]
+        load_landed(wh, FEED, spark.createDataFrame(rows, schema.BAR_FEED), *dim)
+        wanted |= {"AAA2024-07-01": now} | ({"AAA2024-08-01": 4} if file == 4 else {})
+        assert closes(wh.read_history()) == wanted
+    assert not (Path(wh.root) / "published").exists()
+    assert [(r.unit_id, r.reason) for r in wh.read_rejects().collect()] == [(3, "duplicate_key")]
+    wh.settle()
+    wh.settle()
+    assert [p.name for p in (Path(wh.root) / "published").iterdir()] == ["0000000000"]
+    assert closes(wh.read_history()) == wanted
+    wh.add_landed(spark.table(wh.history).where("source IS NOT NULL").drop("standing", "key_month"))
+    wh.publish(stored(spark, ["2024-07-02"], Decimal("5.00")))
+    assert closes(wh.read_history()) == wanted | {"AAA2024-07-02": 5}
+
+
 def test_batch_stays_cached(spark):
     master = spark.createDataFrame([("AAA", "A", None, None, None, None)], schema.COMPANY_MASTER)
     watchlist = spark.createDataFrame([("AAA",)], schema.WATCHLIST)
