@@ -19,9 +19,10 @@ VALUE_COLUMNS = ("open", "high", "low", "close", "volume")
 
 def newest_per_key(typed: DataFrame, tiebreak: str | None = None) -> DataFrame:
     """One row per quote_key: the row of the greatest ``extracted_at`` (then ``tiebreak``)."""
-    order = [F.col("extracted_at")] + ([F.col(tiebreak)] if tiebreak else [])
-    best = F.max_by(F.struct(*HISTORY_COLUMNS), F.struct(*order))
-    return typed.groupBy("quote_key").agg(best.alias("__row")).select("__row.*")
+    order = [F.col("extracted_at").desc_nulls_last()] + ([F.col(tiebreak).desc_nulls_last()] if tiebreak else [])
+    newest = F.row_number().over(Window.partitionBy("quote_key").orderBy(*order))
+    # dealt out first, since sorting rows to drop some before the shuffle costs more than it saves: runs lie apart
+    return typed.repartition("quote_key").withColumn("__nth", newest).where("__nth = 1").select(*HISTORY_COLUMNS)
 
 
 def retained(history: DataFrame, batch: DataFrame) -> DataFrame:

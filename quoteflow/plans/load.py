@@ -9,7 +9,7 @@ only then drops the runs' staging and records the last applied run.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -51,6 +51,13 @@ def reject_rows(src: Source) -> DataFrame:
     )
 
 
+def needed(src: Source) -> DataFrame:
+    """What a load takes from the classified bars: of bars that load the typed columns only, of rejects their text too."""
+    texts = [F.when(F.col("reason").isNotNull(), F.col(f"raw_{f}")).alias(f"raw_{f}") for f in BAR_FIELDS]
+    places = dict.fromkeys(c for c in (src.unit, src.position, src.chunk) if c)
+    return src.bars.select(*HISTORY_COLUMNS, "run_at", *places, *texts, "reason")
+
+
 def typed_rows(classified: DataFrame) -> DataFrame:
     """Rows that convert, in history column order."""
     return classified.where(F.col("reason").isNull()).select(*HISTORY_COLUMNS)
@@ -126,18 +133,22 @@ def load(wh: Warehouse, sources: list[Source], job: str) -> None:
     greatest run_at wins, which equals applying the runs one by one in run_at order. Bars that the
     caller has persisted stay so.
     """
+    sources = [s if s.bars.storageLevel != StorageLevel.NONE else replace(s, bars=needed(s)) for s in sources]
     own = [s.bars for s in sources if s.bars.storageLevel == StorageLevel.NONE]
     for bars in own:
         bars.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # written by a job of its own, which also fills the cache: a union that reads a cache twice before it is filled may hang
-        held = [written(s.bars.select("run_at", F.lit(s.name).alias("source")).distinct(), "loaded_runs") for s in sources]
-        wh.write_rejects(reduce(DataFrame.unionByName, map(reject_rows, sources)), reduce(DataFrame.unionByName, held))
+        loads = F.max(F.col("reason").isNull()).alias("loads")
+        held = reduce(DataFrame.unionByName, (
+            written(s.bars.groupBy("run_at").agg(loads).withColumn("source", F.lit(s.name)), "loaded_runs") for s in sources
+        ))
+        wh.write_rejects(reduce(DataFrame.unionByName, map(reject_rows, sources)), held.select("run_at", "source"))
         typed = reduce(DataFrame.unionByName, (typed_rows(s.bars) for s in sources))
         wh.stage(typed)
-        runs = typed.select(F.col("extracted_at").alias("run_at")).distinct()
+        runs = held.where("loads").select("run_at").distinct()
         staged = wh.read_staging(runs)
-        parts = [r[0] for r in staged.select("run_part").distinct().collect()]
+        parts = [r[0] for r in runs.select(run_partition(F.col("run_at"))).distinct().collect()]
         wh.publish(newest_per_key(staged), staged)
         wh.drop_staging(parts)
         last = runs.agg(F.max("run_at")).collect()[0][0]
