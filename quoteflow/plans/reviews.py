@@ -93,7 +93,7 @@ def review_alerts(batch: DataFrame, bands: DataFrame, history: DataFrame) -> Dat
 def alert_review(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts of all runs of the quote responses, judged by the closes that both sources ended with."""
     inp = Inputs(spark, tables_dir)
-    return review_alerts(X.payload_survivors(inp.payloads), inp.bands, load_all_sources(spark, tables_dir))
+    return review_alerts(X.payload_closes(inp.payloads), inp.bands, load_all_sources(spark, tables_dir))
 
 
 # Reference SQL (DuckDB dialect, input tables as views under their names); the tests compare the job with it.
