@@ -52,5 +52,5 @@ def fetch_and_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_and_alert(wh: Warehouse, landed: DataFrame, inp: Inputs) -> None:
     """Load all landed responses and write the alerts of their runs; doing it again changes nothing."""
     load(wh, [payload_source(landed, inp.master, inp.watchlist)], "fetch_and_load")
-    alerts = BD.alerts(BD.breaches(X.payload_survivors(landed), inp.bands))
+    alerts = BD.alerts(BD.breaches(X.payload_closes(landed), inp.bands))
     wh.write_outbox(BD.addressed(alerts, SENDER, RECIPIENT), written(landed.select("run_at").distinct(), "landed_runs"))
