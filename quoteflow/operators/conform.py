@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.functions.parse import cents, parse_date, volume_int
-from quoteflow.schema import HISTORY_COLUMNS, MAX_LENGTHS, PRICE_FIELDS
+from quoteflow.schema import BAR_FIELDS, HISTORY_COLUMNS, MAX_LENGTHS, PRICE_FIELDS
 
 REASONS = ("duplicate_key", "bad_date", "bad_price", "bad_volume", "too_long")
 
@@ -37,18 +37,12 @@ def failure() -> F.Column:
     )
 
 
-def typed_columns() -> list[F.Column]:
-    """The 12 history columns computed from a keyed, enriched bar."""
+def typed_fields() -> list[F.Column]:
+    """The date, prices and volume of a bar, read from their texts."""
     return [
-        F.col("quote_key"),
         parse_date(F.col("datetime")).alias("trade_date"),
-        F.col("symbol"),
-        F.col("company"),
-        F.col("sector"),
-        F.col("industry"),
         *[cents(F.col(p)).alias(p) for p in PRICE_FIELDS],
         volume_int(F.col("volume")).alias("volume"),
-        F.col("extracted_at"),
     ]
 
 
@@ -58,7 +52,12 @@ def conform(batch: DataFrame) -> DataFrame:
 
 
 def classify(batch: DataFrame) -> DataFrame:
-    """The batch with its failure ``reason`` (null when it converts) and its typed columns."""
-    raw = [F.col(f).alias(f"raw_{f}") for f in ("datetime", "open", "high", "low", "close", "volume")]
-    extra = [c for c in batch.columns if c not in set(HISTORY_COLUMNS) | {"datetime", "open", "high", "low", "close", "volume"}]
-    return batch.select(*typed_columns(), *raw, *extra).withColumn("reason", failure())
+    """The batch with its failure ``reason`` (null when it converts) and its typed columns.
+
+    The fields are typed in a generator, since a filter on the reason would otherwise type them once more than the columns do.
+    """
+    raw = [F.col(f).alias(f"raw_{f}") for f in BAR_FIELDS]
+    extra = [c for c in batch.columns if c not in {*HISTORY_COLUMNS, *BAR_FIELDS}]
+    kept = [c for c in HISTORY_COLUMNS if c in batch.columns and c not in BAR_FIELDS]
+    typed = batch.select(*kept, *raw, *extra, F.inline_outer(F.array(F.struct(*typed_fields()))))
+    return typed.select(*HISTORY_COLUMNS, *(f"raw_{f}" for f in BAR_FIELDS), *extra, failure().alias("reason"))

@@ -14,6 +14,7 @@ from quoteflow.plans import extract as X
 from quoteflow.plans.history import load_all_sources
 from quoteflow.plans.inputs import Inputs
 from quoteflow.plans.load import typed_rows
+from quoteflow.session import written
 
 
 def roll_up(history: DataFrame, lengths: tuple[str, ...] = ("week", "month")) -> DataFrame:
@@ -40,25 +41,30 @@ def period_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return roll_up(Inputs(spark, tables_dir).history)
 
 
+def _newest_values(bars: DataFrame, source: str) -> DataFrame:
+    """Per key, the values of the newest classified bar that loads, named after their ``source``."""
+    return newest_per_key(typed_rows(bars)).select(
+        "quote_key", "symbol", "trade_date", F.col("extracted_at").alias(f"{source}_run_at"),
+        *(F.col(c).alias(f"{source}_{c}") for c in VALUE_COLUMNS),
+    )
+
+
 def reconcile_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Symbols and days for which the newest response and the newest feed line differ in a value."""
+    """Symbols and days for which the newest response and the newest feed line differ in a value.
+
+    Responses hold watched symbols only, the feed all. So feed lines of symbols without a response that loads are left out first.
+    """
     inp = Inputs(spark, tables_dir)
-    sources = {
-        "response": X.classified_payload_bars(inp.payloads, inp.master, inp.watchlist),
-        "feed": X.classified_feed_bars(inp.feed, inp.master, inp.watchlist),
-    }
-    response, feed = (
-        newest_per_key(typed_rows(bars)).select(
-            "quote_key", "symbol", "trade_date", F.col("extracted_at").alias(f"{name}_run_at"),
-            *(F.col(c).alias(f"{name}_{c}") for c in VALUE_COLUMNS),
-        )
-        for name, bars in sources.items()
-    )
+    response = written(_newest_values(X.classified_payload_bars(inp.payloads, inp.master, inp.watchlist), "response"), "newest_responses")
+    symbols = response.select("symbol").distinct()
+    if symbols.count() <= X.BROADCAST_COMPANIES:
+        symbols = F.broadcast(symbols)
+    feed = _newest_values(X.classified_feed_bars(inp.feed.join(symbols, "symbol", "left_semi"), inp.master, inp.watchlist), "feed")
     both = response.join(feed.drop("symbol", "trade_date"), "quote_key")
     same = [F.col(f"response_{c}").eqNullSafe(F.col(f"feed_{c}")) for c in VALUE_COLUMNS]
     return both.where(~F.forall(F.array(*same), lambda c: c)).select(
         "quote_key", "symbol", "trade_date", "response_run_at", "feed_run_at",
-        *(f"{name}_{c}" for c in VALUE_COLUMNS for name in sources),
+        *(f"{name}_{c}" for c in VALUE_COLUMNS for name in ("response", "feed")),
     )
 
 

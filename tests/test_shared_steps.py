@@ -9,7 +9,9 @@ from quoteflow.operators.bands import breaches
 from quoteflow.plans import extract as X
 from quoteflow.plans.history import feed_source
 from quoteflow.plans.inputs import Inputs
-from quoteflow.plans.load import needed
+from quoteflow.plans.load import needed, typed_rows
+from quoteflow.plans.reviews import reconcile_sources
+from quoteflow.schema import PRICE_FIELDS
 
 COLUMNS = "file_id, line_no, run_at, symbol, datetime, open, high, low, close, volume"
 
@@ -36,3 +38,11 @@ def test_a_load_keeps_texts_of_rejects_only(spark, smoke_dir):
     bars = needed(feed_source(inp.feed, inp.master, inp.watchlist))
     loads, text = F.col("reason").isNull(), F.col("raw_close").isNotNull()
     assert bars.agg(F.count_if(loads & text), F.count_if(~loads & text) > 0, F.count_if(loads) > 0).first() == (0, True, True)
+
+
+def test_prices_are_read_once(spark, smoke_dir):
+    inp = Inputs(spark, smoke_dir)
+    loaded = typed_rows(X.classified_feed_bars(inp.feed, inp.master, inp.watchlist))
+    # the responses' bars are stored before they are compared, so only those of the feed are left to read
+    for df in (loaded, reconcile_sources(spark, smoke_dir)):
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("as decimal(12,3)") == len(PRICE_FIELDS)
